@@ -175,8 +175,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     value = F.col("value")
     text = value.cast("string")
     # A bare NaN is valid for the decoder but not for the strict parser used to
-    # check types; replacing it with 0 keeps every field's JSON kind.
-    strict = F.try_parse_json(F.regexp_replace(text, r"(?<![\w\"])-?NaN(?![\w\"])", "0"))
+    # check types; replacing it with 0 keeps every field's JSON kind.  Valid JSON
+    # text that starts with a brace is an object.
+    sanitized = F.when(text.contains("NaN"),
+                       F.regexp_replace(text, r"(?<![\w\"])-?NaN(?![\w\"])", "0")).otherwise(text)
+    strict = F.try_parse_json(sanitized)
     kinds = {f: _json_kind(F.col("_v"), f) for f in STRING_FIELDS + INTEGER_FIELDS + DOUBLE_FIELDS}
     bad_type = F.lit(False)
     for f in STRING_FIELDS:
@@ -192,7 +195,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
               .when(F.octet_length(value) == 0, F.lit("empty value"))
               .when(~F.is_valid_utf8(text), F.lit("not utf-8"))
               .when(F.col("_v").isNull(), F.lit("not json"))
-              .when(~F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit("not an object"))
+              .when(~text.rlike(r"^\s*\{"), F.lit("not an object"))
               .when(bad_type, F.lit("bad field type"))
               .when(bad_time, F.lit("bad time")))
     clean = F.struct(
