@@ -149,11 +149,13 @@ DOUBLE_FIELDS = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "
 TIME_FIELDS = ["pickup_datetime", "dropoff_datetime"]
 
 # Decoding schema: numbers are read as doubles so that 2 and 2.0 both decode.
+# A known numeric field holding anything but a number fills the corrupt-record
+# column.
+CORRUPT_FIELD = "_corrupt"
 MESSAGE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in STRING_FIELDS]
-    + [T.StructField(f, T.DoubleType()) for f in INTEGER_FIELDS + DOUBLE_FIELDS])
-
-_NUMBER_KINDS = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
+    + [T.StructField(f, T.DoubleType()) for f in INTEGER_FIELDS + DOUBLE_FIELDS]
+    + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
 # Reject reasons, in the order they are tested.
 REJECT_REASONS = ["null value", "empty value", "not utf-8", "not json", "not an object",
@@ -171,44 +173,55 @@ def decode_messages(records: DataFrame) -> DataFrame:
     Adds ``accepted`` (boolean), ``reject_reason`` (NULL when accepted) and
     ``msg``, a struct of the known fields with numbers as doubles and ``NaN``
     as NULL.  Works on batch and streaming frames with Kafka's columns.
+
+    Each value is parsed once per parser in a first projection.  The verdict
+    and decoded fields are then produced by a one-row ``inline`` generator:
+    filters on the verdict cannot be pushed below a generator's output, so a
+    downstream ``filter(accepted)`` never re-inlines the parsers into itself.
     """
     value = F.col("value")
     text = value.cast("string")
     # A bare NaN is valid for the decoder but not for the strict parser used to
-    # check types; replacing it with 0 keeps every field's JSON kind.  Valid JSON
-    # text that starts with a brace is an object.
+    # check types; replacing it with 0 keeps every field's JSON kind.
     sanitized = F.when(text.contains("NaN"),
                        F.regexp_replace(text, r"(?<![\w\"])-?NaN(?![\w\"])", "0")).otherwise(text)
-    strict = F.try_parse_json(sanitized)
-    kinds = {f: _json_kind(F.col("_v"), f) for f in STRING_FIELDS + INTEGER_FIELDS + DOUBLE_FIELDS}
-    bad_type = F.lit(False)
+    parsed = records.select(
+        "*",
+        text.alias("_t"),
+        F.when(value.isNotNull() & F.is_valid_utf8(text), F.try_parse_json(sanitized)).alias("_v"),
+        F.from_json(text, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
+                                           "columnNameOfCorruptRecord": CORRUPT_FIELD})
+        .alias("_m"))
+    v, t, m = F.col("_v"), F.col("_t"), F.col("_m")
+    # Numeric fields: the lenient parser flags non-numbers itself, except the
+    # quoted texts "NaN" and "Infinity", which it reads as numbers; only those
+    # rows are looked up in the strict parse.  String fields always are.
+    bad_type = m[CORRUPT_FIELD].isNotNull()
     for f in STRING_FIELDS:
-        bad_type = bad_type | (kinds[f].isNotNull() & ~kinds[f].isin("STRING", "VOID"))
+        kind = _json_kind(v, f)
+        bad_type = bad_type | (kind.isNotNull() & ~kind.isin("STRING", "VOID"))
     for f in INTEGER_FIELDS + DOUBLE_FIELDS:
-        bad_type = bad_type | (kinds[f].isNotNull() & (kinds[f] != "VOID") & ~kinds[f].rlike(_NUMBER_KINDS))
-    parsed = F.from_json(text, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE"})
+        odd = F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
+        bad_type = bad_type | (odd & (_json_kind(v, f) == "STRING"))
     bad_time = F.lit(False)
     for f in TIME_FIELDS:
-        raw = F.col("_m")[f]
-        bad_time = bad_time | (raw.isNotNull() & parse_iso(raw).isNull())
+        bad_time = bad_time | (m[f].isNotNull() & parse_iso(m[f]).isNull())
     reason = (F.when(value.isNull(), F.lit("null value"))
               .when(F.octet_length(value) == 0, F.lit("empty value"))
-              .when(~F.is_valid_utf8(text), F.lit("not utf-8"))
-              .when(F.col("_v").isNull(), F.lit("not json"))
-              .when(~text.rlike(r"^\s*\{"), F.lit("not an object"))
+              .when(~F.is_valid_utf8(t), F.lit("not utf-8"))
+              .when(v.isNull(), F.lit("not json"))
+              .when(~t.rlike(r"^\s*\{"), F.lit("not an object"))
               .when(bad_type, F.lit("bad field type"))
               .when(bad_time, F.lit("bad time")))
     clean = F.struct(
-        *[F.col("_m")[f].alias(f) for f in STRING_FIELDS],
-        *[F.nanvl(F.col("_m")[f], F.lit(None).cast("double")).alias(f)
-          for f in INTEGER_FIELDS + DOUBLE_FIELDS])
-    return (records
-            .withColumn("_v", F.when(value.isNotNull() & F.is_valid_utf8(text), strict))
-            .withColumn("_m", parsed)
-            .withColumn("reject_reason", reason)
+        *[m[f].alias(f) for f in STRING_FIELDS],
+        *[F.nanvl(m[f], F.lit(None).cast("double")).alias(f) for f in INTEGER_FIELDS + DOUBLE_FIELDS])
+
+    verdict = F.struct(reason.alias("reject_reason"), clean.alias("_clean"))
+    return (parsed.select(*records.columns, F.inline(F.array(verdict)))
             .withColumn("accepted", F.col("reject_reason").isNull())
-            .withColumn("msg", F.when(F.col("accepted"), clean))
-            .drop("_v", "_m"))
+            .withColumn("msg", F.when(F.col("accepted"), F.col("_clean")))
+            .drop("_clean"))
 
 
 def decode_summary(records: DataFrame) -> DataFrame:
