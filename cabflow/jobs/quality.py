@@ -184,3 +184,11 @@ LANDED_GATE_DECISION_SQL = f"""
 SELECT quality_score, 95.0::DOUBLE AS threshold, quality_score >= 95.0 AS passed
 FROM ({LANDED_GATE_METRICS_SQL})
 """
+
+GEO_QUALITY_CHECKS_SQL = " UNION ALL ".join(
+    f"SELECT '{cat}' AS category, '{name}' AS check_name, t AS total_records, bad AS bad_count, "
+    f"t - bad AS good_count, CAST({_PCT} AS DOUBLE) AS pct, {_STATUS} AS status FROM "
+    f"(SELECT COUNT(*) AS t, COUNT(*) FILTER (WHERE {cond}) AS bad FROM geo_trips)"
+    for cat, name, cond in
+    [("completeness", f, c) for f, c in _FIELD_SQL]
+    + [(Q.rule_named(n).category, n, c) for n, c in _RULE_SQL.items()])
