@@ -75,6 +75,24 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
+def append_by_batch(df: DataFrame, path: str, checkpoint: str, trigger: dict,
+                    partition_col: str = "ingest_batch") -> StreamingQuery:
+    """Append micro-batches to a plain partitioned Parquet table, exactly once.
+
+    Each batch overwrites its own partition ``partition_col=<run>-<batch id>``,
+    so a replayed batch rewrites the same rows instead of adding them again.
+    Unlike the file sink, the table needs no commit log, so it can also hold
+    rows written by batch jobs (in partitions of their own).
+    """
+    run = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(partition_col, F.lit(f"{run}-{batch_id:08d}"))
+        storage.overwrite_partitions(tagged, path, [partition_col])
+    return (df.writeStream.outputMode("append").foreachBatch(write)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
 def drain(*queries: StreamingQuery) -> None:
     """Wait for queries started with ``availableNow`` to finish; re-raise a failure."""
     for q in queries:
