@@ -148,12 +148,13 @@ DOUBLE_FIELDS = ["trip_distance", "fare_amount", "tip_amount", "tolls_amount", "
                  "congestion_surcharge", "airport_fee"]
 TIME_FIELDS = ["pickup_datetime", "dropoff_datetime"]
 
-# Decoding schema: numbers are read as doubles so that 2 and 2.0 both decode.
-# A known numeric field holding anything but a number fills the corrupt-record
-# column.
+# Decoding schema.  String fields are read as variants, so their JSON kind can
+# be checked without a second parse; numbers are read as doubles, so that 2 and
+# 2.0 both decode.  A known numeric field holding anything but a number (and any
+# text that is not one JSON object) fills the corrupt-record column.
 CORRUPT_FIELD = "_corrupt"
 MESSAGE_SCHEMA = T.StructType(
-    [T.StructField(f, T.StringType()) for f in STRING_FIELDS]
+    [T.StructField(f, T.VariantType()) for f in STRING_FIELDS]
     + [T.StructField(f, T.DoubleType()) for f in INTEGER_FIELDS + DOUBLE_FIELDS]
     + [T.StructField(CORRUPT_FIELD, T.StringType())])
 
@@ -162,9 +163,11 @@ REJECT_REASONS = ["null value", "empty value", "not utf-8", "not json", "not an
                   "bad field type", "bad time"]
 
 
-def _json_kind(variant: Column, field: str) -> Column:
-    """Type name of one top-level field of a parsed value; NULL when absent."""
-    return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
+def _json_kind(variant: Column, path: str = "$") -> Column:
+    """Type name of a variant (or of one of its fields); NULL when absent."""
+    if path == "$":
+        return F.schema_of_variant(variant)
+    return F.schema_of_variant(F.variant_get(variant, path, "variant"))
 
 
 def decode_messages(records: DataFrame) -> DataFrame:
@@ -174,49 +177,48 @@ def decode_messages(records: DataFrame) -> DataFrame:
     ``msg``, a struct of the known fields with numbers as doubles and ``NaN``
     as NULL.  Works on batch and streaming frames with Kafka's columns.
 
-    Each value is parsed once per parser in a first projection.  The verdict
-    and decoded fields are then produced by a one-row ``inline`` generator:
-    filters on the verdict cannot be pushed below a generator's output, so a
-    downstream ``filter(accepted)`` never re-inlines the parsers into itself.
+    Each value is parsed once by the lenient parser (which accepts a bare
+    ``NaN``).  Only the rare records it flags, or whose numbers read as NaN,
+    are parsed again strictly to tell a broken text from a non-object or a
+    quoted number.  The verdict and decoded fields are produced by a one-row
+    ``inline`` generator: filters on the verdict cannot be pushed below a
+    generator's output, so a downstream ``filter(accepted)`` never copies the
+    parser into itself.
     """
     value = F.col("value")
     text = value.cast("string")
-    # A bare NaN is valid for the decoder but not for the strict parser used to
-    # check types; replacing it with 0 keeps every field's JSON kind.
-    sanitized = F.when(text.contains("NaN"),
-                       F.regexp_replace(text, r"(?<![\w\"])-?NaN(?![\w\"])", "0")).otherwise(text)
     parsed = records.select(
-        "*",
-        text.alias("_t"),
-        F.when(value.isNotNull() & F.is_valid_utf8(text), F.try_parse_json(sanitized)).alias("_v"),
+        "*", text.alias("_t"),
         F.from_json(text, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
-                                           "columnNameOfCorruptRecord": CORRUPT_FIELD})
-        .alias("_m"))
-    v, t, m = F.col("_v"), F.col("_t"), F.col("_m")
-    # Numeric fields: the lenient parser flags non-numbers itself, except the
-    # quoted texts "NaN" and "Infinity", which it reads as numbers; only those
-    # rows are looked up in the strict parse.  String fields always are.
-    bad_type = m[CORRUPT_FIELD].isNotNull()
+                                           "columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_m"))
+    t, m = F.col("_t"), F.col("_m")
+    # The strict parser rejects a bare NaN; replacing it with 0 keeps each field's kind.
+    strict = F.try_parse_json(F.regexp_replace(t, r"(?<![\w\"])-?NaN(?![\w\"])", "0"))
+    broken = (F.when(strict.isNull(), F.lit("not json"))
+              .when(~t.rlike(r"^\s*\{"), F.lit("not an object"))
+              .otherwise(F.lit("bad field type")))
+    bad_string = F.lit(False)
     for f in STRING_FIELDS:
-        kind = _json_kind(v, f)
-        bad_type = bad_type | (kind.isNotNull() & ~kind.isin("STRING", "VOID"))
+        kind = _json_kind(m[f])
+        bad_string = bad_string | (kind.isNotNull() & ~kind.isin("STRING", "VOID"))
+    quoted_number = F.lit(False)
     for f in INTEGER_FIELDS + DOUBLE_FIELDS:
         odd = F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
-        bad_type = bad_type | (odd & (_json_kind(v, f) == "STRING"))
+        quoted_number = quoted_number | F.when(odd, _json_kind(strict, f"$.{f}") == "STRING")
+    times = {f: parse_iso(F.variant_get(m[f], "$", "string")) for f in TIME_FIELDS}
     bad_time = F.lit(False)
     for f in TIME_FIELDS:
-        bad_time = bad_time | (m[f].isNotNull() & parse_iso(m[f]).isNull())
+        bad_time = bad_time | (m[f].isNotNull() & ~F.is_variant_null(m[f]) & times[f].isNull())
     reason = (F.when(value.isNull(), F.lit("null value"))
               .when(F.octet_length(value) == 0, F.lit("empty value"))
               .when(~F.is_valid_utf8(t), F.lit("not utf-8"))
-              .when(v.isNull(), F.lit("not json"))
-              .when(~t.rlike(r"^\s*\{"), F.lit("not an object"))
-              .when(bad_type, F.lit("bad field type"))
+              .when(m.isNull() | m[CORRUPT_FIELD].isNotNull(), broken)
+              .when(bad_string, F.lit("bad field type"))
+              .when(F.coalesce(quoted_number, F.lit(False)), F.lit("bad field type"))
               .when(bad_time, F.lit("bad time")))
     clean = F.struct(
-        *[m[f].alias(f) for f in STRING_FIELDS],
+        *[F.variant_get(m[f], "$", "string").alias(f) for f in STRING_FIELDS],
         *[F.nanvl(m[f], F.lit(None).cast("double")).alias(f) for f in INTEGER_FIELDS + DOUBLE_FIELDS])
-
     verdict = F.struct(reason.alias("reject_reason"), clean.alias("_clean"))
     return (parsed.select(*records.columns, F.inline(F.array(verdict)))
             .withColumn("accepted", F.col("reject_reason").isNull())
