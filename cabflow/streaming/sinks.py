@@ -54,6 +54,8 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     ``partition_of`` derives the partition value from a result row.  Each batch
     is staged as a written table under ``staging`` before the partitions it
     touches are overwritten, so the overwrite never reads the files it replaces.
+    Staged rows are shuffled by partition value first, so each touched
+    partition is written by one task as one file.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -69,7 +71,8 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
             merged = current.join(changed, cond, "left_anti").unionByName(changed)
         stage = f"{staging}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").parquet(stage)
-        storage.overwrite_partitions(spark.read.schema(changed.schema).parquet(stage), path, [partition_col])
+        staged = spark.read.schema(changed.schema).parquet(stage).repartition(partition_col)
+        storage.overwrite_partitions(staged, path, [partition_col])
         storage.delete_own(spark, stage)
     return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
