@@ -10,6 +10,10 @@ from cabflow.operators import messages as M
 from cabflow.sources import files, tables
 
 
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.spread(tables.trip_messages(spark, folder))
+
+
 def trip_id_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Each trip-file row with its (non-unique) message id."""
     return M.trip_id_keys(tables.trip_records(spark, folder))
@@ -27,7 +31,7 @@ FROM trip_records
 
 def normalize_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Convertible trip-file rows in the sixteen-field message layout."""
-    return M.normalize_messages(tables.trip_records(spark, folder), full=True)
+    return M.normalize_messages(tables.spread(tables.trip_records(spark, folder)), full=True)
 
 
 def unconvertible_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,22 +53,22 @@ WHERE VendorID IS NULL OR tpep_pickup_datetime IS NULL OR PULocationID IS NULL
 
 def decode_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every topic record marked accepted or rejected, with the reason."""
-    return M.decode_summary(tables.trip_messages(spark, folder))
+    return M.decode_summary(_topic(spark, folder))
 
 
 def conform_messages_texttime(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages in the thirteen-column layout with text times."""
-    return M.conform_texttime(M.accepted_messages(tables.trip_messages(spark, folder)))
+    return M.conform_texttime(M.accepted_messages(_topic(spark, folder)))
 
 
 def conform_messages_typed(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted messages in the fourteen-column layout with typed times and borough."""
-    return M.conform_typed(M.accepted_messages(tables.trip_messages(spark, folder)))
+    return M.conform_typed(M.accepted_messages(_topic(spark, folder)))
 
 
 def message_rejects_by_reason(spark: SparkSession, folder: str) -> DataFrame:
     """Rejected topic records counted per reason."""
-    return M.message_rejects_by_reason(tables.trip_messages(spark, folder))
+    return M.message_rejects_by_reason(_topic(spark, folder))
 
 
 def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,13 +83,13 @@ def inspect_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every convertible trip-file row and compare the fields."""
-    return M.message_round_trip(tables.trip_records(spark, folder))
+    return M.message_round_trip(tables.spread(tables.trip_records(spark, folder)))
 
 
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Trips and revenue per pickup date in the trip files against accepted messages."""
     return combine.stream_batch_reconciliation(tables.trip_records(spark, folder),
-                                               tables.trip_messages(spark, folder))
+                                               _topic(spark, folder))
 
 
 def union_trip_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,8 +128,8 @@ def first_rows_in_file_order(spark: SparkSession, folder: str, n: int = 10000) -
 
 def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed full messages for every convertible trip-file row (the topic's key and value)."""
-    return M.encode_messages(M.normalize_messages(tables.trip_records(spark, folder), full=True),
-                             keyed=True)
+    return M.encode_messages(M.normalize_messages(tables.spread(tables.trip_records(spark, folder)),
+                                                  full=True), keyed=True)
 
 
 def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
