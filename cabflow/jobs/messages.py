@@ -128,8 +128,8 @@ def first_rows_in_file_order(spark: SparkSession, folder: str, n: int = 10000) -
 
 def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Keyed full messages for every convertible trip-file row (the topic's key and value)."""
-    return M.encode_messages(M.normalize_messages(tables.spread(tables.trip_records(spark, folder)),
-                                                  full=True), keyed=True)
+    rows = tables.spread(tables.trip_records(spark, folder))
+    return M.encode_messages(M.normalize_messages(rows, full=True, whole_seconds=True), keyed=True)
 
 
 def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
@@ -139,4 +139,4 @@ def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) ->
         F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")),
         F.to_timestamp_ntz(F.lit("2024-01-31 23:59:59.999999")))
     picked = M.convertible_rows(rows.filter(january)).orderBy("row_number").limit(n)
-    return M.encode_messages(M.normalize_messages(picked, full=False), keyed=False)
+    return M.encode_messages(M.normalize_messages(picked, full=False, whole_seconds=True), keyed=False)

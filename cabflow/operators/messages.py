@@ -80,19 +80,26 @@ def convertible_rows(raw: DataFrame) -> DataFrame:
     return raw.filter(cond)
 
 
-def normalize_messages(raw: DataFrame, full: bool = True, sent_at: Column | None = None) -> DataFrame:
+def normalize_messages(raw: DataFrame, full: bool = True, sent_at: Column | None = None,
+                       whole_seconds: bool = False) -> DataFrame:
     """Convertible trip-file rows in the message layout (16 fields, or 12 when not ``full``).
 
-    Times become ISO text with a ``T``; a missing passenger count becomes 1; in
-    full messages missing congestion and airport fees become 0.0 and the send
-    time is added as ``ingestion_timestamp``.
+    Times become ISO text with a ``T`` (fractional seconds only when non-zero,
+    or cut to whole seconds); a missing passenger count becomes 1; in full
+    messages missing congestion and airport fees become 0.0 and the send time
+    is added as ``ingestion_timestamp``.
     """
     rows = convertible_rows(raw)
+
+    def iso(c: str) -> Column:
+        text = iso_text(c)
+        return F.substring(text, 1, 19) if whole_seconds else text
+
     cols = [
         message_trip_id().alias("trip_id"),
         F.col("VendorID").cast("int").alias("vendor_id"),
-        iso_text("tpep_pickup_datetime").alias("pickup_datetime"),
-        iso_text("tpep_dropoff_datetime").alias("dropoff_datetime"),
+        iso("tpep_pickup_datetime").alias("pickup_datetime"),
+        iso("tpep_dropoff_datetime").alias("dropoff_datetime"),
         F.coalesce(F.col("passenger_count"), F.lit(1)).cast("int").alias("passenger_count"),
         F.col("trip_distance").cast("double").alias("trip_distance"),
         F.col("PULocationID").cast("int").alias("pickup_location_id"),
