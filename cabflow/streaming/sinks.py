@@ -54,26 +54,31 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
     ``partition_of`` derives the partition value from a result row.  Each batch
     is staged as a written table under ``staging`` before the partitions it
     touches are overwritten, so the overwrite never reads the files it replaces.
-    Staged rows are shuffled by partition value first, so each touched
-    partition is written by one task as one file.
+    Staged rows are shuffled by partition value into the session's shuffle
+    partition count (a fixed count, so adaptive execution does not fold them
+    into one writer), and each touched partition is written by one task as one
+    file.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         changed = batch.withColumn(partition_col, partition_of)
+        writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not path_exists(spark, path):
+            storage.overwrite_partitions(changed.repartition(writers, partition_col), path, [partition_col])
+            return
         parts = [r[0] for r in changed.select(partition_col).distinct().collect()]
         if not parts:
             return
-        merged = changed
-        if path_exists(spark, path):
-            current = spark.read.schema(changed.schema).parquet(path)
-            current = current.filter(F.col(partition_col).isin(parts))
-            cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-            merged = current.join(changed, cond, "left_anti").unionByName(changed)
+        current = spark.read.schema(changed.schema).parquet(path)
+        current = current.filter(F.col(partition_col).isin(parts))
+        cond = [current[k].eqNullSafe(changed[k]) for k in keys]
+        merged = current.join(changed, cond, "left_anti").unionByName(changed)
         stage = f"{staging}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").parquet(stage)
-        staged = spark.read.schema(changed.schema).parquet(stage).repartition(partition_col)
+        staged = spark.read.schema(changed.schema).parquet(stage).repartition(writers, partition_col)
         storage.overwrite_partitions(staged, path, [partition_col])
         storage.delete_own(spark, stage)
+
     return (df.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
