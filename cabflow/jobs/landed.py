@@ -154,3 +154,17 @@ def approx_fare_quantiles_by_hour(spark: SparkSession, folder: str) -> DataFrame
 def fit_fare_model(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares fare rates learnt from the loaded trips."""
     return L.fit_fare_model(_loaded(spark, folder))
+
+
+def borough_hourly_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Loaded pickups and revenue per pickup borough and hour of day."""
+    return zones.borough_hourly_demand(_loaded(spark, folder), tables.taxi_zones(spark, folder))
+
+
+LOADED_BOROUGH_HOURLY_DEMAND_SQL = """
+SELECT z.borough, CAST(hour(t.tpep_pickup_datetime) AS INTEGER) AS hour, COUNT(*) AS trips,
+       CAST(SUM(CAST(t.total_amount AS DECIMAL(28,8))) AS DOUBLE) AS revenue
+FROM trip_records t LEFT JOIN taxi_zones z ON z.location_id = t.PULocationID
+WHERE t.total_amount > 0 AND t.trip_distance > 0 AND t.fare_amount > 0 AND t.tpep_pickup_datetime IS NOT NULL
+GROUP BY 1, 2
+"""

@@ -192,3 +192,13 @@ GEO_QUALITY_CHECKS_SQL = " UNION ALL ".join(
     for cat, name, cond in
     [("completeness", f, c) for f, c in _FIELD_SQL]
     + [(Q.rule_named(n).category, n, c) for n, c in _RULE_SQL.items()])
+
+
+def duplicate_trip_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip-file rows repeated exactly, with how many copies there are."""
+    return Q.duplicate_rows(tables.trip_records(spark, folder))
+
+
+REPEATED_TRIP_FILE_ROWS_SQL = """
+SELECT *, COUNT(*) AS copies FROM trip_records GROUP BY ALL HAVING COUNT(*) >= 2
+"""

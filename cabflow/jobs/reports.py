@@ -401,3 +401,19 @@ WITH z AS (
   FROM trip_records WHERE total_amount > 0 AND trip_distance > 0 AND fare_amount > 0 GROUP BY 1)
 SELECT location_id, trips, 100.0 * trips / SUM(trips) OVER () AS share_pct FROM z
 """
+
+
+def refund_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Refund rows and refunded dollars per pickup date and vendor in the trip files."""
+    return reports.refund_summary(conform_raw(tables.trip_records(spark, folder)))
+
+
+TRIP_FILE_REFUNDS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, VendorID AS vendor_id, COUNT(*) AS trips,
+       COUNT(*) FILTER (WHERE total_amount < 0) AS refunds,
+       COALESCE(-CAST(SUM(CAST(CASE WHEN total_amount < 0 THEN total_amount END AS DECIMAL(28,8))) AS DOUBLE), 0.0)
+         AS refunded_amount,
+       CASE WHEN COUNT(*) > 0 THEN 100.0 * CAST(COUNT(*) FILTER (WHERE total_amount < 0) AS DOUBLE)
+            / CAST(COUNT(*) AS DOUBLE) ELSE 0.0 END AS refund_pct
+FROM trip_records GROUP BY 1, 2
+"""

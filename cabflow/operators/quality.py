@@ -316,3 +316,14 @@ def daily_rule_metrics(df: DataFrame, rules: list[Rule] | None = None) -> DataFr
             .select("trip_date", "check_name", "total_records", "invalid_count",
                     (F.lit(100.0) * (t - F.col("invalid_count")).cast("double") / t.cast("double"))
                     .alias("validity_pct")))
+
+
+def duplicate_rows(df: DataFrame) -> DataFrame:
+    """Rows that occur more than once with every column equal (NULLs equal), with their count.
+
+    One grouping over all columns; the map-side partial aggregate collapses
+    copies inside each task before anything is shuffled.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
+            .filter(F.col("copies") >= 2))

@@ -211,3 +211,19 @@ def card_tip_average(trips: DataFrame) -> DataFrame:
     return (trips.filter(F.col("payment_type") == 1)
             .agg(F.count(F.lit(1)).alias("card_trips"),
                  exact_mean("tip_amount").alias("avg_card_tip")))
+
+
+def refund_summary(trips: DataFrame) -> DataFrame:
+    """Per pickup date and vendor: all rows, refund rows (negative total) and refunded dollars.
+
+    A refund repeats a trip with every money column negated, so the refunded
+    amount is minus the sum of the negative totals.
+    """
+    refund = F.col("total_amount") < 0
+    return (trips.groupBy(F.to_date("pickup_datetime").alias("trip_date"), "vendor_id")
+            .agg(F.count(F.lit(1)).alias("trips"),
+                 F.count_if(refund).alias("refunds"),
+                 F.coalesce(-exact_sum(F.when(refund, F.col("total_amount"))), F.lit(0.0))
+                 .alias("refunded_amount"))
+            .withColumn("refund_pct", pct("refunds", "trips"))
+            .orderBy(F.asc_nulls_first("trip_date"), F.asc_nulls_first("vendor_id")))

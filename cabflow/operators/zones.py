@@ -50,3 +50,22 @@ def zone_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("trips"), exact_sum("total_amount").alias("revenue")))
     return (lookup_join(per_cell, zone_names(zones).drop("borough"), "location_id", "zone_location_id")
             .select("hour_start", "location_id", "zone", "trips", "revenue"))
+
+
+def borough_hourly_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups and revenue per pickup borough (from the zone lookup) and hour of day.
+
+    Trips are first reduced to one row per (zone, hour) so the lookup join sees
+    at most a few thousand rows; zones missing from the lookup, or without a
+    borough, count under a NULL borough.
+    """
+    per_zone = (with_known_pickup(trips)
+                .groupBy(F.col("pickup_location_id").alias("location_id"),
+                         F.hour("pickup_datetime").cast("int").alias("hour"))
+                .agg(F.count(F.lit(1)).alias("trips"),
+                     F.sum(F.col("total_amount").try_cast("decimal(28,8)")).alias("revenue_exact")))
+    named = lookup_join(per_zone, zone_names(zones).drop("zone"), "location_id", "zone_location_id")
+    return (named.groupBy("borough", "hour")
+            .agg(F.sum("trips").cast("bigint").alias("trips"),
+                 F.sum("revenue_exact").cast("double").alias("revenue"))
+            .orderBy(F.asc_nulls_first("borough"), "hour"))

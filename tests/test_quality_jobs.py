@@ -22,6 +22,7 @@ CASES = [
     (J.daily_rule_metrics, J.GEO_DAILY_RULE_METRICS_SQL),
     (J.column_profile, J.TRIP_FILE_COLUMN_PROFILE_SQL),
     (J.gate_metrics, J.LANDED_GATE_METRICS_SQL),
+    (J.duplicate_trip_rows, J.REPEATED_TRIP_FILE_ROWS_SQL),
 ]
 
 

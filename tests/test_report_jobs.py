@@ -31,6 +31,7 @@ CASES = [
     (R.peak_hours, R.LOADED_PEAK_HOURS_SQL),
     (R.hourly_ratio_to_peak, R.LOADED_HOURLY_RATIO_TO_PEAK_SQL),
     (R.pickup_location_share, R.LOADED_PICKUP_ZONE_SHARE_SQL),
+    (R.refund_summary, R.TRIP_FILE_REFUNDS_SQL),
 ]
 
 

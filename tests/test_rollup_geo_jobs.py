@@ -21,6 +21,7 @@ CASES = [
     (L.zone_hourly_demand, L.LOADED_ZONE_HOURLY_DEMAND_SQL),
     (L.trip_id_collisions, L.LANDED_SHARED_TRIP_IDS_SQL),
     (L.ingestion_lag_profile, L.LANDED_INGESTION_LAG_SQL),
+    (L.borough_hourly_demand, L.LOADED_BOROUGH_HOURLY_DEMAND_SQL),
 ]
 
 
