@@ -28,6 +28,11 @@ def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
     return joined.drop(right[right_key]) if left_key != right_key else joined
 
 
+def with_zone_names(df: DataFrame, zones: DataFrame, on: str = "pickup_location_id") -> DataFrame:
+    """Add the lookup's ``zone`` and ``borough`` for the location id in column ``on``."""
+    return lookup_join(df, zone_names(zones), on, "zone_location_id")
+
+
 def zone_names(zones: DataFrame) -> DataFrame:
     """The lookup reduced to the columns reports use."""
     return zones.select(F.col("location_id").alias("zone_location_id"),

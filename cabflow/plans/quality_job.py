@@ -73,6 +73,21 @@ def hourly_chart(df: DataFrame, column: str = "pickup_datetime") -> DataFrame:
                     F.transform("p", lambda x: x["trips"]).alias("values")))
 
 
-def export_report(df: DataFrame, path: str) -> None:
-    """Write a small report as JSON records."""
+def as_arrays(df: DataFrame, label: str, value: str, order: str | None = None) -> DataFrame:
+    """A small report as one row of parallel ``labels`` and ``values`` arrays, in ``order``."""
+    key = order or label
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(key).alias("k"), F.col(label).alias("l"),
+                                                 F.col(value).alias("v"))))
+    return (df.agg(pairs.alias("p"))
+            .select(F.transform("p", lambda x: x["l"]).alias("labels"),
+                    F.transform("p", lambda x: x["v"]).alias("values")))
+
+
+def export_report(df: DataFrame, path: str, shape: str = "records", label: str | None = None,
+                  value: str | None = None) -> None:
+    """Write a small report as JSON: one object per row (``records``) or parallel arrays."""
+    if shape == "arrays":
+        df = as_arrays(df, label, value)
+    elif shape != "records":
+        raise ValueError("shape must be 'records' or 'arrays'")
     df.coalesce(1).write.mode("overwrite").json(path)

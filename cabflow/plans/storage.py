@@ -42,3 +42,19 @@ def delete_own(spark: SparkSession, path: str) -> None:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     fs.delete(hpath, True)
+
+
+def create_table(spark: SparkSession, name: str, schema, path: str, replace: bool = False,
+                 partition_by: list[str] | None = None) -> None:
+    """Register an external Parquet table at ``path``; create it if absent, or recreate it.
+
+    With ``replace`` the catalog entry is dropped and created again (an
+    external table's files are left alone); otherwise an existing table is kept.
+    """
+    if replace:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        return
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {name}")

@@ -107,3 +107,25 @@ def drain(*queries: StreamingQuery) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+def publish_kafka(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str | None = None,
+                  trigger: dict | None = None, **options: str):
+    """Send ``key``/``value`` rows to a Kafka topic (batch write, or a stream when streaming).
+
+    Kafka delivery is at least once: a retried task can send a record again,
+    which consumers see as a redelivery.
+    """
+    if messages.isStreaming:
+        writer = (messages.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("topic", topic).option("checkpointLocation", checkpoint)
+                  .trigger(**(trigger or trigger_options())))
+        for k, v in options.items():
+            writer = writer.option(k, v)
+        return writer.start()
+    writer = (messages.write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+              .option("topic", topic))
+    for k, v in options.items():
+        writer = writer.option(k, v)
+    writer.save()
+    return None

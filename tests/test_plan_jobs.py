@@ -131,3 +131,29 @@ def test_quality_command_on_first_rows(spark, odd_dir):
 
 def test_hourly_chart_export(spark, odd_dir):
     compare(P.export_hourly_chart(spark, odd_dir), duck(odd_dir), P.GEO_HOURLY_CHART_SQL)
+
+
+def test_report_export_shapes(spark, odd_dir):
+    from cabflow.operators.reports import hourly_profile
+    from cabflow.operators.cleaning import loaded_trips
+    out = _tmp()
+    hours = hourly_profile(loaded_trips(spark.read.parquet(f"{odd_dir}/trip_records.parquet")))
+    quality_job.export_report(hours, f"{out}/records")
+    quality_job.export_report(hours, f"{out}/arrays", "arrays", "hour", "trips")
+    records = spark.read.json(f"{out}/records").orderBy("hour").collect()
+    arrays = spark.read.json(f"{out}/arrays").first()
+    assert arrays["labels"] == [r["hour"] for r in records]
+    assert arrays["values"] == [r["trips"] for r in records]
+
+
+def test_create_table_keeps_or_replaces(spark, odd_dir):
+    from cabflow.plans import storage
+    path = f"{_tmp()}/zones"
+    spark.read.parquet(f"{odd_dir}/taxi_zones.parquet").write.parquet(path)
+    schema = spark.read.parquet(path).schema
+    storage.create_table(spark, "zones_lookup_test", schema, path)
+    storage.create_table(spark, "zones_lookup_test", schema, path)
+    assert spark.table("zones_lookup_test").count() == 265
+    storage.create_table(spark, "zones_lookup_test", schema, path, replace=True)
+    assert spark.table("zones_lookup_test").count() == 265
+    spark.sql("DROP TABLE zones_lookup_test")
