@@ -117,6 +117,9 @@ def paced_replay_publish(spark: SparkSession, folder: str, files_per_batch: int
     out = run_folder(spark, "paced_replay_publish")
     rows = parquet_stream(spark, tables.table_path(folder, tables.TRIP_RECORDS),
                           max_files_per_trigger=files_per_batch)
+    # A paced batch holds only a few files; spread their rows over all cores
+    # before the JSON encoding.
+    rows = rows.repartition(spark.sparkContext.defaultParallelism)
     published = M.encode_messages(M.normalize_messages(rows, full=True, whole_seconds=True), keyed=True)
     sinks.drain(sinks.append_files(published, f"{out}/topic", f"{out}/checkpoint", sinks.trigger_options()))
     return spark.read.parquet(f"{out}/topic")
