@@ -36,16 +36,20 @@ def run_folder(spark: SparkSession, name: str) -> str:
 def recommended_conf() -> dict[str, str]:
     """Settings the jobs are designed for; apply them when building a session.
 
-    AQE coalesces small shuffle partitions and splits skewed ones at run time;
-    zone-less timestamps make hour and date buckets independent of the session
-    time zone.
+    AQE coalesces small shuffle partitions toward the advisory size and splits
+    skewed ones at run time, so the static shuffle partition count only needs
+    to be large enough for the biggest stage.  Scan splits of 256 MB keep task
+    counts manageable on very large trip tables.
     """
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
         "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
+        "spark.sql.files.maxPartitionBytes": "256m",
         "spark.sql.parquet.filterPushdown": "true",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
 
 

@@ -13,26 +13,32 @@ def _geo(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_fare_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Fare Amount Range check of the geo feed: fares below 0 or above 1000 are invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("Fare Amount Range"))
 
 
 def check_distance_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Trip Distance Range check: distances of 0 or less, or above 100 miles, are invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("Trip Distance Range"))
 
 
 def check_passenger_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger Count Range check: fewer than 1 or more than 6 passengers is invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("Passenger Count Range"))
 
 
 def check_time_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Datetime Logic check: a pickup at or after its dropoff is invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("Datetime Logic"))
 
 
 def check_pickup_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """GPS Coordinates check: pickups outside the service area bounds are invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("GPS Coordinates"))
 
 
 def check_total_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    """Total Amount Calculation check: a total over 10 cents off its parts is invalid."""
     return Q.check_one(_geo(spark, folder), Q.rule_named("Total Amount Calculation"))
 
 
@@ -52,14 +58,17 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def numeric_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Least, greatest and mean of the geo feed's main numeric fields."""
     return Q.numeric_profile(_geo(spark, folder))
 
 
 def value_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts per pickup borough and per payment label of the geo feed."""
     return Q.value_distribution(_geo(spark, folder))
 
 
 def daily_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The six rules of the geo feed per pickup date, unrounded."""
     return Q.daily_rule_metrics(_geo(spark, folder))
 
 

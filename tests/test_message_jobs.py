@@ -43,7 +43,7 @@ def _parse_time(text):
 
 
 def classify(value):
-    """Reference decoder written with the standard library, record by record."""
+    """Plain decoder written with the standard library, record by record."""
     if value is None:
         return "null value", None
     if len(value) == 0:
@@ -76,7 +76,7 @@ def _records(folder):
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
-def test_decode_matches_reference_decoder(spark, data_root, folder_name):
+def test_decode_matches_plain_decoder(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     want = {(r["partition"], r["offset"]): classify(r["value"])[0] for r in _records(folder)}
     got = {(r["partition"], r["offset"]): (r["accepted"], r["reject_reason"])
@@ -90,7 +90,7 @@ def test_decode_matches_reference_decoder(spark, data_root, folder_name):
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
-def test_conformed_values_match_reference_decoder(spark, data_root, folder_name):
+def test_conformed_values_match_plain_decoder(spark, data_root, folder_name):
     folder = f"{data_root}/{folder_name}"
     want = []
     for r in _records(folder):
