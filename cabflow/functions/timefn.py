@@ -53,17 +53,17 @@ def epoch_seconds_text(c: Column | str) -> Column:
     """
     micros = epoch_micros(c)
     mag = F.abs(micros)
-    whole = (mag / F.lit(1000000)).cast("bigint")
-    frac = F.lpad((mag % F.lit(1000000)).cast("string"), 6, "0")
-    frac = F.regexp_replace(frac, "0+$", "")
-    frac = F.when(frac == "", F.lit("0")).otherwise(frac)
+    whole = F.floor(mag / F.lit(1000000)).cast("bigint").cast("string")
+    rest = mag % F.lit(1000000)
+    frac = F.when(rest == 0, F.lit("0")).otherwise(
+        F.rtrim(F.lpad(rest.cast("string"), 6, "0"), F.lit("0")))
     sign = F.when(micros < 0, F.lit("-")).otherwise(F.lit(""))
-    return F.when(micros.isNotNull(), F.concat(sign, whole.cast("string"), F.lit("."), frac))
+    return F.when(micros.isNotNull(), F.concat(sign, whole, F.lit("."), frac))
 
 
 def iso_text(c: Column | str) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` with fractional seconds only when non-zero."""
-    return F.regexp_replace(_col(c).cast("string"), " ", "T")
+    return F.translate(_col(c).cast("string"), " ", "T")
 
 
 def add_seconds(c: Column | str, seconds: Column | str) -> Column:

@@ -132,7 +132,8 @@ def json_value(columns: list[str], prefix: str = "") -> Column:
               else F.col(prefix + c).alias(c) for c in columns]
     text = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     if amounts:
-        text = F.regexp_replace(text, f'"({"|".join(amounts)})":"NaN"', '"$1":NaN')
+        bare = F.regexp_replace(text, f'"({"|".join(amounts)})":"NaN"', '"$1":NaN')
+        text = F.when(text.contains('"NaN"'), bare).otherwise(text)
     return F.encode(text, "UTF-8")
 
 
@@ -185,12 +186,11 @@ def decode_messages(records: DataFrame) -> DataFrame:
     as NULL.  Works on batch and streaming frames with Kafka's columns.
 
     Each value is parsed once by the lenient parser (which accepts a bare
-    ``NaN``).  Only the rare records it flags, or whose numbers read as NaN,
-    are parsed again strictly to tell a broken text from a non-object or a
-    quoted number.  The verdict and decoded fields are produced by a one-row
-    ``inline`` generator: filters on the verdict cannot be pushed below a
-    generator's output, so a downstream ``filter(accepted)`` never copies the
-    parser into itself.
+    ``NaN``).  Only the rare records it flags are parsed again strictly, to
+    tell a broken text from a non-object.  The verdict comes from a one-row
+    ``inline`` generator: filters on it cannot be pushed below a generator's
+    output, so a downstream ``filter(accepted)`` never copies the parser into
+    itself.  Decoded fields are built above the generator, only when used.
     """
     value = F.col("value")
     text = value.cast("string")
@@ -208,10 +208,14 @@ def decode_messages(records: DataFrame) -> DataFrame:
     for f in STRING_FIELDS:
         kind = _json_kind(m[f])
         bad_string = bad_string | (kind.isNotNull() & ~kind.isin("STRING", "VOID"))
-    quoted_number = F.lit(False)
+    # The lenient parser also reads the quoted texts "NaN" and "Infinity" as
+    # numbers.  Only rows holding such a value look at the raw text to see
+    # whether a number field was quoted.
+    any_odd = F.lit(False)
     for f in INTEGER_FIELDS + DOUBLE_FIELDS:
-        odd = F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
-        quoted_number = quoted_number | F.when(odd, _json_kind(strict, f"$.{f}") == "STRING")
+        any_odd = any_odd | F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
+    quoted = t.rlike(r'"(' + "|".join(INTEGER_FIELDS + DOUBLE_FIELDS) + r')"\s*:\s*"')
+    quoted_number = F.when(any_odd, quoted).otherwise(F.lit(False))
     times = {f: parse_iso(F.variant_get(m[f], "$", "string")) for f in TIME_FIELDS}
     bad_time = F.lit(False)
     for f in TIME_FIELDS:
@@ -221,16 +225,18 @@ def decode_messages(records: DataFrame) -> DataFrame:
               .when(~F.is_valid_utf8(t), F.lit("not utf-8"))
               .when(m.isNull() | m[CORRUPT_FIELD].isNotNull(), broken)
               .when(bad_string, F.lit("bad field type"))
-              .when(F.coalesce(quoted_number, F.lit(False)), F.lit("bad field type"))
+              .when(quoted_number, F.lit("bad field type"))
               .when(bad_time, F.lit("bad time")))
+    verdict = F.struct(reason.alias("reject_reason"))
+    judged = parsed.select(*records.columns, "_m", F.inline(F.array(verdict)))
+    # Decoded fields are built above the generator from the parsed struct, so a
+    # query that needs only the verdict never builds them.
     clean = F.struct(
         *[F.variant_get(m[f], "$", "string").alias(f) for f in STRING_FIELDS],
         *[F.nanvl(m[f], F.lit(None).cast("double")).alias(f) for f in INTEGER_FIELDS + DOUBLE_FIELDS])
-    verdict = F.struct(reason.alias("reject_reason"), clean.alias("_clean"))
-    return (parsed.select(*records.columns, F.inline(F.array(verdict)))
-            .withColumn("accepted", F.col("reject_reason").isNull())
-            .withColumn("msg", F.when(F.col("accepted"), F.col("_clean")))
-            .drop("_clean"))
+    accepted = F.col("reject_reason").isNull()
+    return judged.select(*records.columns, "reject_reason", accepted.alias("accepted"),
+                         F.when(accepted, clean).alias("msg"))
 
 
 def decode_summary(records: DataFrame) -> DataFrame:
