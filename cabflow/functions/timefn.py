@@ -3,8 +3,8 @@
 Trip times are ``timestamp_ntz``: wall-clock readings with no zone.  Spark's
 ``date_trunc`` and ``date_format`` pass through the session time zone, so under a
 daylight-saving zone 02:30 on a spring-forward day would move to 03:00.  The
-helpers here use ``window``, ``hour``, ``to_date`` and ``make_date``, which read
-the wall clock as written.
+helpers here use microsecond arithmetic from a zone-less epoch, ``hour``,
+``to_date`` and ``make_date``, which read the wall clock as written.
 """
 
 from __future__ import annotations
@@ -19,14 +19,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def truncate(c: Column | str, micros: int) -> Column:
+    """The time rounded down to a multiple of ``micros`` since the epoch (wall clock)."""
+    x = _col(c)
+    return F.timestamp_add("MICROSECOND", -F.pmod(epoch_micros(x), F.lit(micros)), x)
+
+
 def hour_start(c: Column | str) -> Column:
     """The clock hour containing the time; NULL for a NULL time."""
-    return F.window(_col(c), "1 hour").start
+    return truncate(c, 3_600_000_000)
 
 
 def minute_start(c: Column | str) -> Column:
     """The minute containing the time; NULL for a NULL time."""
-    return F.window(_col(c), "1 minute").start
+    return truncate(c, 60_000_000)
 
 
 def month_start(c: Column | str) -> Column:

@@ -9,7 +9,6 @@ processing-time trigger against the live topic.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.config import run_folder
 from cabflow.operators import messages as M

@@ -1,8 +1,8 @@
 """Time-series rollups: hourly stats, daily summary and the per-minute rollup.
 
 These are the stored aggregate tables.  Each is one grouping by a zone-less
-time bucket and dimensions; rows without a pickup time are left out because
-``window`` yields no bucket for them.
+time bucket and dimensions; rows without a pickup time are left out, as they
+have no bucket.
 """
 
 from __future__ import annotations

@@ -5,15 +5,12 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cabflow.jobs import landed as L
-from cabflow.jobs import quality as Q
 from cabflow.jobs import reports as R
 from cabflow.jobs import streams as S
 from cabflow.operators import messages as M
 from cabflow.operators import quality as QO
-from cabflow.operators.rollups import MINUTE_DIMENSIONS
 from cabflow.streaming import live, sinks
 from cabflow.streaming.sources import parquet_stream
 from tests.helpers import compare, duck
