@@ -3,8 +3,8 @@
 Trip times are ``timestamp_ntz``: wall-clock readings with no zone.  Spark's
 ``date_trunc`` and ``date_format`` pass through the session time zone, so under a
 daylight-saving zone 02:30 on a spring-forward day would move to 03:00.  The
-helpers here use microsecond arithmetic from a zone-less epoch, ``hour``,
-``to_date`` and ``make_date``, which read the wall clock as written.
+helpers here use ``window``, microsecond arithmetic from a zone-less epoch,
+``hour``, ``to_date`` and ``make_date``, which read the wall clock as written.
 """
 
 from __future__ import annotations
@@ -26,13 +26,17 @@ def truncate(c: Column | str, micros: int) -> Column:
 
 
 def hour_start(c: Column | str) -> Column:
-    """The clock hour containing the time; NULL for a NULL time."""
-    return truncate(c, 3_600_000_000)
+    """The clock hour containing the time; NULL for a NULL time.
+
+    A tumbling ``window`` start: zone-less and the fastest form, but Spark
+    allows one window per projection; use :func:`truncate` for a second bucket.
+    """
+    return F.window(_col(c), "1 hour").start
 
 
 def minute_start(c: Column | str) -> Column:
-    """The minute containing the time; NULL for a NULL time."""
-    return truncate(c, 60_000_000)
+    """The minute containing the time; NULL for a NULL time (see :func:`hour_start`)."""
+    return F.window(_col(c), "1 minute").start
 
 
 def month_start(c: Column | str) -> Column:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from cabflow.functions.labels import payment_label
 from cabflow.functions.money import exact_mean, exact_sum, pct_half_up
-from cabflow.functions.timefn import epoch_seconds_text, hour_start, iso_text, minute_start, month_start
+from cabflow.functions.timefn import (epoch_seconds_text, hour_start, iso_text, minute_start, month_start,
+                                      truncate)
 from cabflow.operators.messages import message_trip_id
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -31,8 +32,10 @@ times = st.datetimes(min_value=dt.datetime(1960, 1, 1), max_value=dt.datetime(20
 def test_epoch_text_and_buckets(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "ts timestamp_ntz")
     got = df.select("ts", epoch_seconds_text("ts").alias("e"), iso_text("ts").alias("iso"),
-                    hour_start("ts").alias("h"), minute_start("ts").alias("m"),
+                    hour_start("ts").alias("h"), truncate("ts", 60_000_000).alias("m"),
                     month_start("ts").alias("mo")).collect()
+    minutes = [r[0] for r in df.select(minute_start("ts")).collect()]
+    assert minutes == [r["m"] for r in got]
     for r in got:
         v = r["ts"]
         assert r["e"] == _epoch_text(v)
