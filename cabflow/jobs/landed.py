@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabflow.config import run_folder
 from cabflow.operators import landed as L
 from cabflow.operators import rollups, zones
 from cabflow.operators.cleaning import loaded_trips
+from cabflow.plans import storage
 from cabflow.sources import tables
 
 
@@ -18,9 +20,15 @@ def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_trips(tables.trip_records(spark, folder))
 
 
+def _stored(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
+    path = f"{run_folder(spark, name)}/{name}"
+    storage.overwrite(result, path)
+    return spark.read.schema(result.schema).parquet(path)
+
+
 def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Hourly rollup of the landed table per clock hour and borough."""
-    return rollups.hourly_stats(_landed(spark, folder))
+    """Hourly rollup of the landed table per clock hour and borough, stored as a table."""
+    return _stored(spark, "hourly_stats", rollups.hourly_stats(_landed(spark, folder)))
 
 
 LANDED_HOURLY_STATS_SQL = """
@@ -35,8 +43,8 @@ SELECT *, CASE WHEN total_distance > 0 THEN total_fare / total_distance ELSE 0.0
 
 
 def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily rollup of the landed table per pickup date and borough."""
-    return rollups.daily_summary(_landed(spark, folder))
+    """Daily rollup of the landed table per pickup date and borough, stored as a table."""
+    return _stored(spark, "daily_summary", rollups.daily_summary(_landed(spark, folder)))
 
 
 LANDED_DAILY_SUMMARY_SQL = """
