@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.config import run_folder
 from cabflow.operators import combine
 from cabflow.operators import messages as M
+from cabflow.plans import publish
 from cabflow.sources import files, tables
 
 
@@ -127,9 +129,10 @@ def first_rows_in_file_order(spark: SparkSession, folder: str, n: int = 10000) -
 
 
 def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keyed full messages for every convertible trip-file row (the topic's key and value)."""
-    rows = tables.spread(tables.trip_records(spark, folder))
-    return M.encode_messages(M.normalize_messages(rows, full=True, whole_seconds=True), keyed=True)
+    """Publish keyed full messages for every convertible trip-file row; return what was sent."""
+    topic = f"{run_folder(spark, 'publish_trip_messages')}/topic"
+    publish.publish_trips(tables.spread(tables.trip_records(spark, folder)), topic_path=topic)
+    return spark.read.parquet(topic)
 
 
 def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
@@ -139,4 +142,6 @@ def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) ->
         F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")),
         F.to_timestamp_ntz(F.lit("2024-01-31 23:59:59.999999")))
     picked = M.convertible_rows(rows.filter(january)).orderBy("row_number").limit(n)
-    return M.encode_messages(M.normalize_messages(picked, full=False, whole_seconds=True), keyed=False)
+    topic = f"{run_folder(spark, 'publish_sample_messages')}/topic"
+    publish.publish_trips(picked.drop("row_number"), topic_path=topic, keyed=False, full=False)
+    return spark.read.parquet(topic)

@@ -157,3 +157,14 @@ def test_create_table_keeps_or_replaces(spark, odd_dir):
     storage.create_table(spark, "zones_lookup_test", schema, path, replace=True)
     assert spark.table("zones_lookup_test").count() == 265
     spark.sql("DROP TABLE zones_lookup_test")
+
+
+def test_publish_counts_sent_and_skipped(spark, odd_dir):
+    from cabflow.plans import publish
+    from cabflow.operators import messages as M
+    raw = spark.read.parquet(f"{odd_dir}/trip_records.parquet")
+    topic = f"{_tmp()}/topic"
+    run = publish.publish_trips(raw, topic_path=topic)
+    assert run.sent == M.normalize_messages(raw).count()
+    assert run.skipped == M.unconvertible_rows(raw).count()
+    assert spark.read.parquet(topic).count() == run.sent
