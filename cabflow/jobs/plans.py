@@ -16,7 +16,8 @@ from cabflow.sources import tables
 def batch_load_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Load the trip files into a trips table partitioned by pickup month; return the table."""
     out = run_folder(spark, "batch_load_trips")
-    result = load.batch_load(spark, tables.table_path(folder, tables.TRIP_RECORDS), f"{out}/trips")
+    result = load.batch_load(spark, tables.table_path(folder, tables.TRIP_RECORDS), f"{out}/trips",
+                             report_dir=f"{out}/reports")
     return result.table
 
 
@@ -24,7 +25,7 @@ def legacy_batch_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the landed files to a trips table and rebuild its rollups; return the appended rows."""
     out = run_folder(spark, "legacy_batch_load")
     result = load.legacy_append_load(spark, tables.table_path(folder, tables.LANDED_TRIPS),
-                                     f"{out}/trips", f"{out}/rollups")
+                                     f"{out}/trips", f"{out}/rollups", report_dir=f"{out}/reports")
     return result.table
 
 

@@ -35,7 +35,14 @@ class LoadResult:
     reports: dict[str, DataFrame] = field(default_factory=dict)
 
 
-def batch_load(spark: SparkSession, source: str, target: str) -> LoadResult:
+def write_reports(reports_by_name: dict[str, DataFrame], report_dir: str | None) -> None:
+    """Save each small report as JSON under ``report_dir`` (nothing when it is None)."""
+    if report_dir:
+        for name, df in reports_by_name.items():
+            df.coalesce(1).write.mode("overwrite").json(f"{report_dir}/{name}")
+
+
+def batch_load(spark: SparkSession, source: str, target: str, report_dir: str | None = None) -> LoadResult:
     """Load trip files at ``source`` into the trips table at ``target``.
 
     The input is checked for its 19 columns before anything is written, so a
@@ -50,11 +57,11 @@ def batch_load(spark: SparkSession, source: str, target: str) -> LoadResult:
     rows = int(observed.get["rows"])
     log.info("loaded %d trips into %s", rows, target)
     table = spark.read.schema(TRIPS_SCHEMA).parquet(target)
-    return LoadResult(table, rows, {
-        "trip_summary": reports.trip_summary(table),
-        "hourly_profile": reports.hourly_profile(table),
-        "payment_breakdown": reports.payment_breakdown(table),
-    })
+    after = {"trip_summary": reports.trip_summary(table),
+             "hourly_profile": reports.hourly_profile(table),
+             "payment_breakdown": reports.payment_breakdown(table)}
+    write_reports(after, report_dir)
+    return LoadResult(table, rows, after)
 
 
 # Columns the legacy load copies from landed files.
@@ -70,7 +77,7 @@ LANDED_SCHEMA = struct_of(LANDED_COLUMNS + [("ingestion_time", "timestamp_ntz")]
 
 
 def legacy_append_load(spark: SparkSession, source_root: str, target: str, rollup_dir: str,
-                       loaded_at: dt.datetime | None = None) -> LoadResult:
+                       loaded_at: dt.datetime | None = None, report_dir: str | None = None) -> LoadResult:
     """Append every landed file under ``source_root`` to ``target``, then rebuild rollups.
 
     Rows are copied unfiltered and stamped with one load time for the whole
@@ -90,4 +97,6 @@ def legacy_append_load(spark: SparkSession, source_root: str, target: str, rollu
     storage.overwrite(rollups.hourly_stats(table), f"{rollup_dir}/hourly_stats")
     storage.overwrite(rollups.daily_summary(table), f"{rollup_dir}/daily_summary")
     this_run = table.filter(F.col("ingestion_time") == F.lit(stamp).cast("timestamp_ntz"))
-    return LoadResult(this_run, appended, {"top_boroughs": rankings.top_boroughs(table, 10)})
+    after = {"top_boroughs": rankings.top_boroughs(table, 10)}
+    write_reports(after, report_dir)
+    return LoadResult(this_run, appended, after)

@@ -58,7 +58,10 @@ def run_quality_check(spark: SparkSession, geo_path: str, report_dir: str,
     score = Q.score_from_metrics(metrics)
     path = f"{report_dir.rstrip('/')}/quality_report_{run_time.strftime('%Y%m%d_%H%M%S')}"
     report_document(metrics, score, run_time).coalesce(1).write.mode("overwrite").json(path)
-    return QualityRun(metrics, score, Q.numeric_profile(geo), Q.value_distribution(geo), path)
+    profile, distribution = Q.numeric_profile(geo), Q.value_distribution(geo)
+    export_report(profile, f"{path}_numeric_profile")
+    export_report(distribution, f"{path}_value_counts")
+    return QualityRun(metrics, score, profile, distribution, path)
 
 
 def hourly_chart(df: DataFrame, column: str = "pickup_datetime") -> DataFrame:
