@@ -28,6 +28,18 @@ def text_bytes(column: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarr
     return offsets - offsets[0], data[offsets[0]: offsets[-1]]
 
 
+def packed(column: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """Row index and value of all numbers in a column of packed binary arrays."""
+    column = pa.chunked_array([c.cast(pa.large_binary()) for c in column.chunks], pa.large_binary()).combine_chunks()
+    column = column if isinstance(column, pa.Array) else pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], pa.large_binary())
+    if not len(column):
+        return np.zeros(0, np.int64), np.zeros(0, kind)
+    _, offsets, data = column.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[column.offset: column.offset + len(column) + 1]
+    values = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]].view(kind)
+    return np.repeat(np.arange(len(column)), np.diff(offsets) // np.dtype(kind).itemsize), values
+
+
 def slabs(offsets: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Index ranges of consecutive texts of about ``limit`` bytes in all; a longer text stands alone."""
     first, count = 0, len(offsets) - 1
@@ -61,6 +73,13 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes of each span, wherever it stands."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[data] * _power_table(BASE, len(data) + 1)[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+
+
 def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words (runs without ASCII white space) of each text: text index, start and end byte, 64-bit hash.
 
@@ -82,9 +101,7 @@ def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray
     finish[:-1] &= ~inside | begins
     ends = np.flatnonzero(finish)
     ends = ends[ends > 0] if ends[0] == 0 else ends
-    sums = np.zeros(size + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[_LOWER[data]] * _power_table(BASE, size + 1)[:size], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, size + 1)[starts])
+    hashes = span_hashes(_LOWER[data], starts, ends)
     owner = np.searchsorted(offsets, starts, "right") - 1
     return owner, starts, ends, hashes
 
