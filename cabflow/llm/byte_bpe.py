@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -217,10 +217,10 @@ class WordCache(dict):
                 self.update(zip([w for w, _ in part], merge_many([d for _, d in part], self.pairs)))
 
 
-def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """Ranks by token from a text file of base64 token and rank, read by Spark from any store."""
-    lines = spark.read.text(path).where("value != ''").collect()
-    return {base64.b64decode(token): int(rank) for token, rank in (row[0].split() for row in lines)}
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Ranks by token from a file with a base64 token and its rank on every line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
 
 
 class Vocabulary:
@@ -268,11 +268,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: t
 
     Both are binary: 32-bit little-endian unsigned integers in text order.
     """
-    held = docs.sparkSession.sparkContext.broadcast(ranks)
+    held = docs.sparkSession.sparkContext.broadcast((WordCache(ranks), Vocabulary(ranks)))  # a worker keeps its cache from task to task
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField("token_ids", T.BinaryType()), T.StructField("token_ends", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, vocabulary = WordCache(held.value), Vocabulary(held.value)
+        cache, vocabulary = held.value
         for batch in batches:
             column = batch.column(len(keep))
             offsets, _ = text_bytes(column)
@@ -287,11 +287,11 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", keep: t
 
 def decode(encoded: DataFrame, ranks: dict[bytes, int], keep: tuple[str, ...] = ("doc_id", "token_ids")) -> DataFrame:
     """``keep`` plus ``decoded``, the bytes that ``token_ids`` stand for (null ids: no bytes)."""
-    held = encoded.sparkSession.sparkContext.broadcast(ranks)
+    held = encoded.sparkSession.sparkContext.broadcast(Vocabulary(ranks))
     schema = T.StructType([encoded.schema[c] for c in keep] + [T.StructField("decoded", T.BinaryType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(held.value)
+        vocabulary = held.value
         for batch in batches:
             for first in range(0, batch.num_rows, 256):
                 part = batch.slice(first, 256)
