@@ -30,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     while True:
         mark = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if mark == state:
+        if mark == state or not mark[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         state = mark
         now = saved(hang(hang(now, True), False), "components")

@@ -32,8 +32,9 @@ from cabflow.llm.text_arrays import BASE, mix, slabs, text_bytes, word_grams, wo
 SHINGLE = 5
 PERCENT = 80
 CELLS_LOG2 = 18
-LEADER_ROUNDS = 3
+LEADER_ROUNDS = 1
 SLAB_BYTES = 1 << 22
+NO_ID = (1 << 63) - 1
 
 
 def shingle_sets(offsets: np.ndarray, data: np.ndarray) -> Iterator[np.ndarray]:
@@ -82,16 +83,33 @@ def _frequency_levels(texts: DataFrame) -> np.ndarray:
     return np.maximum(np.log2(np.maximum(counts, 1) / usual), 0).astype(np.uint8)
 
 
-def signatures(shingles: np.ndarray, levels: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Index entries of a set; linked, different sets have one in common at least."""
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Whether an odd number of shingles falls on each of about as many bits as there are shingles."""
+    width = max(64, 1 << (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(width - 1)).astype(np.int64), minlength=width)
+    return np.packbits(counts.astype(np.uint8) & 1, bitorder="little").tobytes()
+
+
+def may_be_similar(x: bytes, y: bytes, sizes: int, percent: int = PERCENT) -> bool:
+    """False only if two sets of ``sizes`` shingles in all differ too much: a bit that differs stands for one that isn't shared."""
+    x, y = sorted((np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)), key=len)
+    differ = int(np.bitwise_count(np.bitwise_xor.reduce(y.reshape(-1, len(x)), 0) ^ x).sum())
+    return 100 * (sizes - differ) >= percent * (sizes + differ)
+
+
+def signatures(shingles: np.ndarray, levels: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, int]:
+    """Index entries of a set, and how many of them, at the start, are its first shingles in order.
+
+    Linked, different sets have an entry in common at least.
+    """
     size = len(shingles)
     if size < 2:  # only equal to its like
-        return shingles[:0]
+        return shingles[:0], 0
     need = size - -(-percent * size // 100) + 1
     level = levels[(shingles >> np.uint64(64 - CELLS_LOG2)).astype(np.int64)]
     rare = shingles[level == 0]
     if len(rare) >= need:
-        return rare[:need]
+        return rare[:need], need
     entries, frequent = [rare], shingles[level > 0][np.argsort(level[level > 0], kind="stable")]
     # classes depend on the size of the larger set of a pair: this one's, or that of a partner up to 100 / percent as large
     for scale in {size.bit_length(), (100 * size // percent).bit_length()}:
@@ -107,7 +125,7 @@ def signatures(shingles: np.ndarray, levels: np.ndarray, percent: int = PERCENT)
             if not same.any():
                 break
             entries.append(mix((tokens[:-apart][same] * np.uint64(BASE) + tokens[apart:][same]) * np.uint64(BASE) + np.uint64(scale)))
-    return np.concatenate(entries)
+    return np.concatenate(entries), len(rare)
 
 
 def _read_sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -117,15 +135,27 @@ def _read_sets(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple
             yield batch.slice(a, b - a), list(shingle_sets(offsets[a:b + 1] - offsets[a], data[offsets[a]:offsets[b]]))
 
 
+def _promising(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` (``a``, ``b``) without those whose sketches rule a link out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch.column(4).to_pylist()
+            good = [may_be_similar(x, y, n, percent) for x, y, n in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist(), sizes)]
+            yield batch.filter(pa.array(good, pa.bool_())).select([0, 1])
+
+    left, right = (nodes.select(F.col("node").alias(n), F.col("sketch").alias(f"s{n}"), F.col("size").alias(f"n{n}")) for n in "ab")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "sa", "sb", F.expr("na + nb")).mapInArrow(run, "a long, b long")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose sets are similar enough."""
+    """Those of ``pairs`` whose sets are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             good = np.zeros(batch.num_rows, bool)
             for k, (x, y) in enumerate(zip(batch.column(2), batch.column(3))):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y)])
                 both.sort()
                 shared = int((both[1:] == both[:-1]).sum())
                 good[k] = 100 * shared >= percent * (len(both) - shared)
@@ -145,51 +175,64 @@ def similar_documents(docs: DataFrame, id: str = "doc_id", text: str = "text", p
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, found in _read_sets(batches, 1):
+            entries = [signatures(s, levels, percent) for s in found]
             columns = [batch.column(0), pa.array([set_id(s) for s in found], pa.int64()), pa.array([len(s) for s in found], pa.int64()),
-                       pa.array([signatures(s, levels, percent).tobytes() for s in found], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "size", "entries"])
+                       pa.array([parity_sketch(s) for s in found], pa.binary()), pa.array([e.tobytes() for e, _ in entries], pa.binary()), pa.array([n for _, n in entries], pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "node", "size", "sketch", "entries", "ordered"])
 
-    described = saved(source.mapInArrow(describe, "doc_id long, node long, size long, entries binary"), "shingle-sets")
+    described = saved(source.mapInArrow(describe, "doc_id long, node long, size long, sketch binary, entries binary, ordered long"), "shingle-sets")
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             entries = [np.frombuffer(e.as_buffer(), np.int64) for e in batch.column(2)]
             counts = np.array([len(e) for e in entries], np.int64)
             rows = np.repeat(np.arange(len(entries)), counts)
-            columns = [np.concatenate([*entries, np.zeros(0, np.int64)]), *(batch.column(k).to_numpy()[rows] for k in (0, 1))]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "node", "size"])
-
-    nodes = described.where(F.length("entries") > 0).groupBy("node").agg(F.first("size").alias("size"), F.first("entries").alias("entries"))
+            place = np.arange(len(rows)) - (np.cumsum(counts) - counts)[rows]
+            node, size, ordered = (batch.column(k).to_numpy()[rows] for k in (0, 1, 3))
+            # shingles of a set that can still be shared if this is the first shared one
+            rest = np.where(place < ordered, size - place, size)
+            columns = [np.concatenate([*entries, np.zeros(0, np.int64)]), node, size.astype(np.int32), rest.astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["entry", "node", "size", "rest"])
+
+    nodes = described.where(F.length("entries") > 0).groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "entries", "ordered")))
     same = Window.partitionBy("entry")
-    shared = saved(nodes.select("node", "size", "entries").mapInArrow(index, "entry long, node long, size long")
+    shared = saved(nodes.mapInArrow(index, "entry long, node long, size int, rest int")
                    .select("*", F.min("node").over(same).alias("least"), F.max("node").over(same).alias("most")).where("least < most").drop("least", "most"), "shingle-index")
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, found in _read_sets(batches, 0):
             yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())], names=["node", "shingles"])
 
-    holders = described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    sets = saved(source.join(holders.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-                 .mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), "shingles")
+    sketches = described.where("size > 1").groupBy("node").agg(*(F.first(c).alias(c) for c in ("size", "sketch")))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        """Verify what the sketches leave over; only those documents are read again."""
+        pairs = saved(_promising(pairs, sketches, percent), "shingle-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        holders = described.select("doc_id", "node").join(wanted, "node").groupBy("node").agg(F.min(F.coalesce("doc_id", F.lit(NO_ID))).alias("_holder"))
+        texts = source.join(holders.select("_holder").distinct(), F.coalesce("doc_id", F.lit(NO_ID)) == F.col("_holder"), "left_semi")
+        return _verified(pairs, texts.select("text").mapInArrow(collect, "node long, shingles binary").dropDuplicates(["node"]), percent)
 
     # texts of one id belong together
     repeated = described.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     links = saved(described.join(repeated, "doc_id").select(F.col("node").alias("a"), "b").where("a != b"), "shingle-links")
-    fits = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (F.col("group") != F.col("group_b"))
+    most = F.least("rest", "rest_b", "size", "size_b")
+    fits = (most * 100 >= (F.col("size") + F.col("size_b") - most) * percent) & (F.col("group") != F.col("group_b"))
+    others = ("node", "size", "rest", "group")
     for turn in range(LEADER_ROUNDS + 1):
         groups = connected_components(links)
-        open_entries = shared.join(groups, "node", "left").select("entry", "node", "size", F.coalesce("component", "node").alias("group"))
+        open_entries = shared.join(groups, "node", "left").select("entry", "node", "size", "rest", F.coalesce("component", "node").alias("group"))
         spread = open_entries.groupBy("entry").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least < most").select("entry")
         open_entries = saved(open_entries.join(spread, "entry"), "shingle-open")
         if open_entries.isEmpty():
             break
         if turn < LEADER_ROUNDS:
-            rank = F.struct(F.xxhash64("node", F.lit(turn)), "node", "size", "group")
-            partner = open_entries.groupBy("entry").agg(F.min(rank).alias("r")).select("entry", F.col("r.node").alias("node_b"), F.col("r.size").alias("size_b"), F.col("r.group").alias("group_b"))
+            rank = F.struct(F.xxhash64("node", F.lit(turn)), *others)
+            partner = open_entries.groupBy("entry").agg(F.min(rank).alias("r")).select("entry", *(F.col(f"r.{c}").alias(f"{c}_b") for c in others))
         else:
-            partner = open_entries.select("entry", *(F.col(c).alias(f"{c}_b") for c in ("node", "size", "group")))
+            partner = open_entries.select("entry", *(F.col(c).alias(f"{c}_b") for c in others))
         pairs = open_entries.join(partner, "entry").where(fits).select(F.greatest("node", "node_b").alias("a"), F.least("node", "node_b").alias("b")).distinct()
-        links = saved(_verified(pairs, sets, percent).union(groups), "shingle-links")
+        links = saved(linked(pairs).union(groups), "shingle-links")
     else:
         groups = connected_components(links)
     grouped = described.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
