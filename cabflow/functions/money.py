@@ -20,8 +20,15 @@ def _col(c: Column | str) -> Column:
 
 
 def exact_sum(c: Column | str) -> Column:
-    """Sum of a double column as a double, computed exactly; NULL if all NULL."""
-    return F.sum(_col(c).try_cast(SUM_TYPE)).cast("double")
+    """Sum of a double column as a double; NULL if all NULL.
+
+    Amounts that fit the decimal are summed exactly.  NaN, infinities and
+    amounts beyond it are added as doubles, so every value counts.
+    """
+    x = _col(c)
+    fits = x.try_cast(SUM_TYPE)
+    exact, rest = F.sum(fits).cast("double"), F.sum(F.when(fits.isNull(), x.cast("double")))
+    return F.when(rest.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + rest)
 
 
 def exact_mean(c: Column | str) -> Column:

@@ -34,9 +34,9 @@ def estimated_trip_duration(spark: SparkSession, folder: str, mph: float = DEFAU
 
 GEO_DURATION_AT_12_MPH_SQL = """
 WITH m AS (
-  SELECT trip_id, pickup_datetime, floor(60.0 * trip_distance / 12.0 * 10.0 + 0.5) / 10.0 AS est_minutes FROM geo_trips)
-SELECT trip_id, est_minutes, CAST(floor(est_minutes * 60.0) AS BIGINT) AS est_seconds,
-       TRY_CAST(pickup_datetime AS TIMESTAMP) + to_seconds(CAST(floor(est_minutes * 60.0) AS BIGINT)) AS est_dropoff
+  SELECT trip_id, pickup_datetime, CAST(floor(50 * CAST(trip_distance AS DECIMAL(16,6)) + 0.5) AS BIGINT) AS tenths FROM geo_trips)
+SELECT trip_id, tenths / 10.0 AS est_minutes, tenths * 6 AS est_seconds,
+       TRY_CAST(pickup_datetime AS TIMESTAMP) + to_seconds(tenths * 6) AS est_dropoff
 FROM m
 """
 
@@ -50,7 +50,7 @@ def estimated_trip_fare(spark: SparkSession, folder: str, surge: float = 1.0,
 GEO_MODEL_FARE_SQL = """
 WITH f AS (
   SELECT trip_id, payment_type, extra, tolls_amount,
-         floor((2.5 + 2.5 * trip_distance + 0.5 * trip_duration_seconds / 60.0) * 1.0 * 100.0 + 0.5) / 100.0 AS est_fare
+         floor((1500 + 1500 * CAST(trip_distance AS DECIMAL(16,6)) + 5 * trip_duration_seconds + 3) / 6) / 100.0 AS est_fare
   FROM geo_trips),
 t AS (SELECT *, CASE WHEN payment_type = 'Credit card' THEN floor(est_fare * 0.0 * 100.0 + 0.5) / 100.0 ELSE 0.0 END AS est_tip FROM f)
 SELECT trip_id, est_fare, est_tip, est_fare + extra + tolls_amount + est_tip + 0.5 + 0.3 AS est_total FROM t

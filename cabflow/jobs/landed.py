@@ -176,3 +176,16 @@ FROM trip_records t LEFT JOIN taxi_zones z ON z.location_id = t.PULocationID
 WHERE t.total_amount > 0 AND t.trip_distance > 0 AND t.fare_amount > 0 AND t.tpep_pickup_datetime IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+def landed_trips_once(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed table with repeated deliveries merged, stored as a table."""
+    return _stored(spark, "landed_trips_once", L.landed_trips_once(tables.landed_trips(spark, folder)))
+
+
+LANDED_TRIPS_ONCE_SQL = """
+SELECT trip_id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance, pickup_location_id,
+       dropoff_location_id, payment_type, fare_amount, tip_amount, total_amount, borough,
+       MIN(ingestion_time) AS ingestion_time, COUNT(*) AS deliveries
+FROM landed_trips GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from cabflow.sources import files, tables
 
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return tables.spread(tables.trip_messages(spark, folder))
+    return tables.trip_messages(spark, folder)
 
 
 def trip_id_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ FROM trip_records
 
 def normalize_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Convertible trip-file rows in the sixteen-field message layout."""
-    return M.normalize_messages(tables.spread(tables.trip_records(spark, folder)), full=True)
+    return M.normalize_messages(tables.trip_records(spark, folder), full=True)
 
 
 def unconvertible_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def inspect_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every convertible trip-file row and compare the fields."""
-    return M.message_round_trip(tables.spread(tables.trip_records(spark, folder)))
+    return M.message_round_trip(tables.trip_records(spark, folder))
 
 
 def stream_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +131,7 @@ def first_rows_in_file_order(spark: SparkSession, folder: str, n: int = 10000) -
 def publish_trip_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Publish keyed full messages for every convertible trip-file row; return what was sent."""
     topic = f"{run_folder(spark, 'publish_trip_messages')}/topic"
-    publish.publish_trips(tables.spread(tables.trip_records(spark, folder)), topic_path=topic)
+    publish.publish_trips(tables.trip_records(spark, folder), topic_path=topic)
     return spark.read.parquet(topic)
 
 

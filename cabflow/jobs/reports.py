@@ -417,3 +417,18 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, VendorID AS vendor_id, C
             / CAST(COUNT(*) AS DOUBLE) ELSE 0.0 END AS refund_pct
 FROM trip_records GROUP BY 1, 2
 """
+
+
+def trip_duration_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of metered trip durations per pickup zone, to spot meter faults."""
+    return reports.trip_duration_profile(tables.trip_records(spark, folder))
+
+
+TRIP_FILE_DURATIONS_SQL = """
+WITH t AS (SELECT PULocationID AS location_id, date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 1e6 AS s
+           FROM trip_records)
+SELECT location_id, COUNT(*) AS trips, COUNT(*) - COUNT(s) AS untimed_trips, COUNT(*) FILTER (s = 0) AS zero_length_trips,
+       COUNT(*) FILTER (s < 0) AS backward_trips, COUNT(*) FILTER (s >= 86400) AS day_long_trips, MIN(s) AS min_seconds,
+       quantile_disc(s, 0.5) AS p50_seconds, quantile_disc(s, 0.9) AS p90_seconds, quantile_disc(s, 0.99) AS p99_seconds, MAX(s) AS max_seconds
+FROM t GROUP BY location_id
+"""

@@ -7,6 +7,8 @@ distance at an average speed, and a metered fare.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +28,9 @@ MTA_TAX = 0.50
 IMPROVEMENT_SURCHARGE = 0.30
 CARD_PAYMENT = "Credit card"
 
+# Distances as written, for exact rounding.
+MILES = "decimal(16,6)"
+
 
 def planar_miles() -> "F.Column":
     """69 x the straight-line distance in degrees, 2 decimals, at least 0.1.
@@ -45,14 +50,23 @@ def with_planar_distance(trips: DataFrame) -> DataFrame:
     return trips.select("trip_id", "trip_distance", planar_miles().alias("planar_miles"))
 
 
+def _factor(value: float) -> "F.Column":
+    return F.lit(str(value)).cast("decimal(10,4)")
+
+
+def _rounded(exact: "F.Column", otherwise: "F.Column") -> "F.Column":
+    """Nearest whole number, halves upward, from decimals as written; from doubles where those don't fit."""
+    return F.coalesce(F.floor(exact + F.lit(Decimal("0.5"))).cast("bigint"), F.floor(otherwise + 0.5).try_cast("bigint"))
+
+
 def with_estimated_duration(trips: DataFrame, mph: float) -> DataFrame:
     """Minutes at ``mph`` (1 decimal, half up), whole seconds, and the implied dropoff."""
     if mph <= 0:
         raise ValueError("mph must be positive")
-    minutes = round_half_up(F.lit(60.0) * F.col("trip_distance") / F.lit(float(mph)), 1)
-    seconds = F.floor(minutes * F.lit(60.0)).cast("bigint")
-    return (trips.select("trip_id", "pickup_datetime", minutes.alias("est_minutes"),
-                         seconds.alias("est_seconds"))
+    tenths = _rounded(600 * F.col("trip_distance").try_cast(MILES) / _factor(mph), 600 * F.col("trip_distance") / float(mph))
+    return (trips.select("trip_id", "pickup_datetime", tenths.alias("tenths"))
+            .select("trip_id", "pickup_datetime", (F.col("tenths") / 10.0).alias("est_minutes"),
+                    (F.col("tenths") * 6).alias("est_seconds"))
             .select("trip_id", "est_minutes", "est_seconds",
                     add_seconds(parse_iso("pickup_datetime"), "est_seconds").alias("est_dropoff")))
 
@@ -63,12 +77,15 @@ def with_estimated_fare(trips: DataFrame, surge: float = 1.0, tip_rate: float =
     fare = (2.50 + 2.50 per mile + 0.50 per minute) x surge; the tip applies to
     card payments only; total adds extra, tolls, tip, tax and surcharge.
     """
-    fare = round_half_up((F.lit(BASE_FARE) + F.lit(PER_MILE) * F.col("trip_distance")
-                          + F.lit(PER_MINUTE) * F.col("trip_duration_seconds") / F.lit(60.0))
-                         * F.lit(float(surge)), 2)
-    with_fare = trips.select("trip_id", "payment_type", "extra", "tolls_amount", fare.alias("est_fare"))
+    # sixtieths of cents, so that seconds stay whole
+    miles, seconds = F.col("trip_distance"), F.col("trip_duration_seconds")
+    base, per_mile, per_minute = (int(100 * x) for x in (BASE_FARE, PER_MILE, PER_MINUTE))
+    metered = 60 * base + 60 * per_mile * miles.try_cast(MILES) + per_minute * seconds.cast("decimal(12,0)")
+    cents = _rounded(metered * _factor(surge) / 60, (60 * base + 60 * per_mile * miles + per_minute * seconds) * float(surge) / 60)
+    with_fare = (trips.select("trip_id", "payment_type", "extra", "tolls_amount", cents.alias("cents"))
+                 .withColumn("est_fare", F.col("cents") / 100.0))
     tip = (F.when(F.col("payment_type") == CARD_PAYMENT,
-                  round_half_up(F.col("est_fare") * F.lit(float(tip_rate)), 2))
+                  _rounded(F.col("cents").cast("decimal(18,0)") * _factor(tip_rate), F.col("cents") * float(tip_rate)) / 100.0)
            .otherwise(F.lit(0.0)))
     total = (F.col("est_fare") + F.col("extra") + F.col("tolls_amount") + F.col("est_tip")
              + F.lit(MTA_TAX) + F.lit(IMPROVEMENT_SURCHARGE))

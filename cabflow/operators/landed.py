@@ -16,12 +16,8 @@ from cabflow.operators.cleaning import with_known_pickup
 TRIP_IDENTITY = ["pickup_datetime", "dropoff_datetime", "pickup_location_id",
                  "dropoff_location_id", "trip_distance", "fare_amount", "total_amount"]
 
-# Relative standard deviation of the distinct-id sketch; 1% keeps the estimate
-# well inside a 5% error bound.
-DISTINCT_ID_RSD = 0.01
-
-# Days whose estimate falls below this many ids are counted exactly.
-EXACT_DISTINCT_BELOW = 50_000
+# Registers of the distinct-id sketch, as a power of two: an error of about 0.8%.
+DISTINCT_ID_LOG2_REGISTERS = 14
 
 
 def trip_id_collisions(landed: DataFrame) -> DataFrame:
@@ -50,30 +46,25 @@ def ingestion_lag_profile(landed: DataFrame, late_after_seconds: int = 3600) ->
                  F.max("lag").alias("max_lag_seconds"), F.min("lag").alias("min_lag_seconds")))
 
 
-def approx_distinct_trip_ids_daily(landed: DataFrame, rsd: float = DISTINCT_ID_RSD,
-                                   exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Per pickup date: exact rows and an estimate of distinct non-empty ids.
+def approx_distinct_trip_ids_daily(landed: DataFrame, log2_registers: int = DISTINCT_ID_LOG2_REGISTERS) -> DataFrame:
+    """Per pickup date: exact rows and an estimate of distinct non-empty ids, from one sketch a day."""
+    tid = F.when(F.col("trip_id") != "", F.col("trip_id"))
+    return (with_known_pickup(landed)
+            .select(F.to_date("pickup_datetime").alias("trip_date"), tid.alias("tid"))
+            .groupBy("trip_date")
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("tid", log2_registers)), F.lit(0))
+                 .cast("bigint").alias("distinct_ids")))
 
-    A HyperLogLog++ sketch (relative standard deviation ``rsd``) estimates every
-    day.  On small days a single register collision is already a large relative
-    error, so days estimated below ``exact_below`` ids are counted exactly
-    instead; only those days' rows take part in that second, filtered pass.  Its
-    day list comes from the same aggregate, so Spark reuses that shuffle.
+
+def landed_trips_once(landed: DataFrame) -> DataFrame:
+    """Every landed trip once, with its earliest ``ingestion_time`` and its number of ``deliveries``.
+
+    Rows are deliveries of one trip when all other columns agree; a shared trip
+    id alone merges nothing.
     """
-    tid = F.when(F.col("trip_id") != "", F.col("trip_id"))
-    days = (with_known_pickup(landed)
-            .select(F.to_date("pickup_datetime").alias("trip_date"), tid.alias("tid")))
-    est = (days.groupBy("trip_date")
-           .agg(F.count(F.lit(1)).alias("rows"),
-                F.approx_count_distinct("tid", rsd).alias("estimate")))
-    small = est.filter(F.col("estimate") < exact_below).select("trip_date")
-    exact = (days.join(F.broadcast(small), "trip_date", "left_semi")
-             .filter(F.col("tid").isNotNull())
-             .groupBy("trip_date").agg(F.count_distinct("tid").alias("exact")))
-    return (est.join(exact, "trip_date", "left")
-            .select("trip_date", "rows",
-                    F.when(F.col("estimate") < exact_below, F.coalesce("exact", F.lit(0)))
-                    .otherwise(F.col("estimate")).cast("bigint").alias("distinct_ids")))
+    trip = [c for c in landed.columns if c != "ingestion_time"]
+    return landed.groupBy(*trip).agg(F.min("ingestion_time").alias("ingestion_time"), F.count(F.lit(1)).alias("deliveries"))
 
 
 def approx_fare_quantiles_by_hour(trips: DataFrame, accuracy: int = 10000) -> DataFrame:

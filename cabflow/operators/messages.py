@@ -196,7 +196,7 @@ def decode_messages(records: DataFrame) -> DataFrame:
     text = value.cast("string")
     parsed = records.select(
         "*", text.alias("_t"),
-        F.from_json(text, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "true", "mode": "PERMISSIVE",
+        F.from_json(text, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false", "mode": "PERMISSIVE",
                                            "columnNameOfCorruptRecord": CORRUPT_FIELD}).alias("_m"))
     t, m = F.col("_t"), F.col("_m")
     # The strict parser rejects a bare NaN; replacing it with 0 keeps each field's kind.
@@ -216,16 +216,26 @@ def decode_messages(records: DataFrame) -> DataFrame:
         any_odd = any_odd | F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
     quoted = t.rlike(r'"(' + "|".join(INTEGER_FIELDS + DOUBLE_FIELDS) + r')"\s*:\s*"')
     quoted_number = F.when(any_odd, quoted).otherwise(F.lit(False))
+    beyond = F.lit(False)  # numbers that their column can't hold
+    for f in INTEGER_FIELDS:
+        beyond = beyond | (~F.isnan(m[f]) & (F.abs(m[f]) > F.lit(float(2 ** 31 - 1))))
+    for f in DOUBLE_FIELDS:
+        beyond = beyond | (F.abs(m[f]) == F.lit(float("inf")))
+    # The parser stops after the first object.  A text with one closing brace, at
+    # its end, holds nothing more; others are read again as a list of objects.
+    several = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<map<string,string>>", {"allowNonNumericNumbers": "true"})
+    more_text = F.when(t.rlike(r"^[^}]*\}\s*$"), F.lit(False)).otherwise(F.coalesce(F.size(several) != 1, F.lit(True)))
     times = {f: parse_iso(F.variant_get(m[f], "$", "string")) for f in TIME_FIELDS}
     bad_time = F.lit(False)
     for f in TIME_FIELDS:
-        bad_time = bad_time | (m[f].isNotNull() & ~F.is_variant_null(m[f]) & times[f].isNull())
+        bad_time = bad_time | (m[f].isNotNull() & ~F.is_variant_null(m[f]) 
+                               & (times[f].isNull() | ~F.variant_get(m[f], "$", "string").rlike(r"^\s*\d+-\d+-\d+")))
     reason = (F.when(value.isNull(), F.lit("null value"))
               .when(F.octet_length(value) == 0, F.lit("empty value"))
               .when(~F.is_valid_utf8(t), F.lit("not utf-8"))
               .when(m.isNull() | m[CORRUPT_FIELD].isNotNull(), broken)
-              .when(bad_string, F.lit("bad field type"))
-              .when(quoted_number, F.lit("bad field type"))
+              .when(more_text, F.lit("not json"))
+              .when(bad_string | quoted_number | beyond, F.lit("bad field type"))
               .when(bad_time, F.lit("bad time")))
     verdict = F.struct(reason.alias("reject_reason"))
     judged = parsed.select(*records.columns, "_m", F.inline(F.array(verdict)))
@@ -251,7 +261,7 @@ def accepted_messages(records: DataFrame) -> DataFrame:
 
 
 def _int(f: str) -> Column:
-    return F.col(f).cast("int")
+    return F.col(f).try_cast("int")
 
 
 def conform_texttime(accepted: DataFrame, now: Column | None = None) -> DataFrame:

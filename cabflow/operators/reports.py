@@ -227,3 +227,18 @@ def refund_summary(trips: DataFrame) -> DataFrame:
                  .alias("refunded_amount"))
             .withColumn("refund_pct", pct("refunds", "trips"))
             .orderBy(F.asc_nulls_first("trip_date"), F.asc_nulls_first("vendor_id")))
+
+
+def trip_duration_profile(trips: DataFrame) -> DataFrame:
+    """Per pickup zone: metered durations in seconds, with counts of untimed, empty, backward and day-long trips.
+
+    The quantiles are durations that occur; faulty ones count as well.
+    """
+    seconds = F.timestamp_diff("MICROSECOND", F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")) / 1e6
+    quantiles = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY seconds)").alias(f"p{round(100 * q)}_seconds") for q in (0.5, 0.9, 0.99)]
+    return (trips.select(F.col("PULocationID").cast("int").alias("location_id"), seconds.alias("seconds"))
+            .groupBy("location_id")
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("seconds").isNull()).alias("untimed_trips"),
+                 F.count_if(F.col("seconds") == 0).alias("zero_length_trips"), F.count_if(F.col("seconds") < 0).alias("backward_trips"),
+                 F.count_if(F.col("seconds") >= 86400).alias("day_long_trips"), F.min("seconds").alias("min_seconds"),
+                 *quantiles, F.max("seconds").alias("max_seconds")))

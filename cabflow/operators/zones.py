@@ -1,9 +1,8 @@
 """Zone lookups: naming pickup zones from the zone table.
 
 Reports aggregate by zone id first and join the names afterwards, so the join
-sees one row per group rather than one per trip.  The lookup side is broadcast
-only after its row count is checked against a bound; a larger lookup falls back
-to a shuffled join.
+sees one row per group rather than one per trip.  Spark picks the join by the
+lookup's size.
 """
 
 from __future__ import annotations
@@ -15,17 +14,11 @@ from cabflow.functions.money import exact_sum
 from cabflow.functions.timefn import hour_start
 from cabflow.operators.cleaning import with_known_pickup
 
-# Largest lookup (in rows) that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
 
-
-def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str,
-                max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Left-join ``lookup`` on a unique key; broadcast it when it is small enough."""
-    small = lookup.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
-    right = F.broadcast(lookup) if small else lookup
-    joined = df.join(right, df[left_key] == right[right_key], "left")
-    return joined.drop(right[right_key]) if left_key != right_key else joined
+def lookup_join(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left-join ``lookup`` on a unique key."""
+    joined = df.join(lookup, df[left_key] == lookup[right_key], "left")
+    return joined.drop(lookup[right_key]) if left_key != right_key else joined
 
 
 def with_zone_names(df: DataFrame, zones: DataFrame, on: str = "pickup_location_id") -> DataFrame:

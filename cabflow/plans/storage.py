@@ -55,6 +55,10 @@ def create_table(spark: SparkSession, name: str, schema, path: str, replace: boo
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     if spark.catalog.tableExists(name):
         return
-    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-    if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {name}")
+    if not partition_by:
+        spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        return
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    keys = ", ".join(f"`{c}`" for c in partition_by)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY ({keys}) LOCATION '{path}'")
+    spark.sql(f"MSCK REPAIR TABLE {name}")

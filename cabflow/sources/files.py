@@ -27,10 +27,11 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
               .select(F.col("_metadata.file_path").alias("file_path"))
               .groupBy("file_path").agg(F.count(F.lit(1)).alias("rows")))
     per_file = (listing.join(counts, "file_path", "left")
-                .select("file_name", F.coalesce("rows", F.lit(0)).alias("rows"), "bytes"))
-    return (per_file.rollup("file_name")
-            .agg(F.sum("rows").cast("bigint").alias("rows"), F.sum("bytes").cast("bigint").alias("bytes"))
-            .orderBy(F.asc_nulls_last("file_name")))
+                .select("file_path", "file_name", F.coalesce("rows", F.lit(0)).alias("rows"), "bytes"))
+    return (per_file.rollup("file_path")
+            .agg(F.when(F.grouping("file_path") == 0, F.first("file_name")).alias("file_name"),
+                 F.sum("rows").cast("bigint").alias("rows"), F.sum("bytes").cast("bigint").alias("bytes"))
+            .orderBy(F.asc_nulls_last("file_name"), "file_path").select("file_name", "rows", "bytes"))
 
 
 def with_file_position(spark: SparkSession, path: str, glob: str = "*.parquet",
@@ -47,7 +48,7 @@ def with_file_position(spark: SparkSession, path: str, glob: str = "*.parquet",
     """
     df = _reader(spark, glob).parquet(path)
     data_cols = [F.col(f"`{c}`") for c in df.columns]
-    rows = df.select(*data_cols, F.col("_metadata.file_name").alias("_file"),
+    rows = df.select(*data_cols, F.struct("_metadata.file_name", "_metadata.file_path").alias("_file"),
                      F.col("_metadata.row_index").alias("_idx"))
     per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     if below_index is not None:

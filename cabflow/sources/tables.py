@@ -79,16 +79,3 @@ def scan_trips_recursive(spark: SparkSession, root: str, columns: list[str],
     df = (spark.read.option("recursiveFileLookup", "true")
           .option("pathGlobFilter", "*.parquet").parquet(root))
     return df.select(*columns)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input over all cores before CPU-heavy row work (JSON, text).
-
-    Small inputs can arrive as fewer splits than there are cores; a round-robin
-    repartition then lets every core work.  Inputs that already have enough
-    splits, as any large table does, are returned unchanged, with no shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -53,7 +53,9 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
 
     ``partition_of`` derives the partition value from a result row.  Each batch
     is staged as a written table under ``staging`` before the partitions it
-    touches are overwritten, so the overwrite never reads the files it replaces.
+    touches are overwritten, so the overwrite never reads the files it replaces,
+    and a run that restarts with the same ``staging`` repeats a broken overwrite
+    from the staged rows.
     Staged rows are shuffled by partition value into the session's shuffle
     partition count (a fixed count, so adaptive execution does not fold them
     into one writer), and each touched partition is written by one task as one
@@ -66,6 +68,14 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
         if not path_exists(spark, path):
             storage.overwrite_partitions(changed.repartition(writers, partition_col), path, [partition_col])
             return
+        stage = f"{staging}/batch-{batch_id}"
+        if path_exists(spark, f"{stage}/_SUCCESS"):
+            # An earlier run stopped while it replaced partitions, so the table may lack rows that the stage has.
+            # The batch itself still has to run, since that commits the stream's state.
+            changed.write.format("noop").mode("overwrite").save()
+            staged = spark.read.schema(changed.schema).parquet(stage).repartition(writers, partition_col)
+            storage.overwrite_partitions(staged, path, [partition_col])
+            return
         parts = [r[0] for r in changed.select(partition_col).distinct().collect()]
         if not parts:
             return
@@ -73,7 +83,6 @@ def upsert_partitions(df: DataFrame, path: str, checkpoint: str, trigger: dict,
         current = current.filter(F.col(partition_col).isin(parts))
         cond = [current[k].eqNullSafe(changed[k]) for k in keys]
         merged = current.join(changed, cond, "left_anti").unionByName(changed)
-        stage = f"{staging}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
         merged.write.mode("overwrite").parquet(stage)
         staged = spark.read.schema(changed.schema).parquet(stage).repartition(writers, partition_col)
         storage.overwrite_partitions(staged, path, [partition_col])

@@ -119,6 +119,17 @@ def test_conformed_values_match_plain_decoder(spark, data_root, folder_name):
     assert text.columns[-1] == "ingestion_timestamp" and len(text.columns) == 13
 
 
+def test_only_one_complete_object_is_accepted(spark):
+    # Made-up texts that a lenient parser takes for an object.
+    cases = {b'{"trip_id":"a"} garbage': "not json", b'{"trip_id":"a"} "b"}': "not json", b'{"vendor_id":1}{"vendor_id":2}': "not json",
+             b'{"vendor_id":1},{"vendor_id":2}': "not json", b"{'trip_id':'a'}": "not json", b'{"fare_amount": Infinity}': "bad field type",
+             b'{"vendor_id": 3e12}': "bad field type", b'{"pickup_datetime":"2024"}': "bad time",
+             b'{"extra": {"a": {}}, "trip_id": "a}{", "fare_amount": NaN} ': None}
+    records = spark.createDataFrame([(i, 0, v) for i, v in enumerate(cases)], "offset long, partition int, value binary")
+    assert [r["reject_reason"] for r in M.decode_messages(records).orderBy("offset").collect()] == list(cases.values())
+    assert M.conform_typed(M.accepted_messages(records)).count() == 1
+
+
 def test_decode_edge_cases(spark):
     # Made-up records for the test, one per acceptance rule.
     values = [None, b"", b"\xff\xfe{}", b'{"trip_id": "a"', b"null", b"[1]", b"{}",

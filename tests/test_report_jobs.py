@@ -32,6 +32,7 @@ CASES = [
     (R.hourly_ratio_to_peak, R.LOADED_HOURLY_RATIO_TO_PEAK_SQL),
     (R.pickup_location_share, R.LOADED_PICKUP_ZONE_SHARE_SQL),
     (R.refund_summary, R.TRIP_FILE_REFUNDS_SQL),
+    (R.trip_duration_profile, R.TRIP_FILE_DURATIONS_SQL),
 ]
 
 

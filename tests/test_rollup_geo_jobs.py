@@ -1,10 +1,15 @@
 """Rollup, zone, estimate and landed-table jobs against SQL and brute-force answers."""
 
+import math
+from decimal import Decimal
+
 import numpy as np
 import pytest
 
+from cabflow.functions.money import exact_mean, exact_sum
 from cabflow.jobs import geo as G
 from cabflow.jobs import landed as L
+from cabflow.operators.estimates import with_estimated_duration, with_estimated_fare
 from tests.helpers import compare, duck
 
 CASES = [
@@ -22,6 +27,7 @@ CASES = [
     (L.trip_id_collisions, L.LANDED_SHARED_TRIP_IDS_SQL),
     (L.ingestion_lag_profile, L.LANDED_INGESTION_LAG_SQL),
     (L.borough_hourly_demand, L.LOADED_BOROUGH_HOURLY_DEMAND_SQL),
+    (L.landed_trips_once, L.LANDED_TRIPS_ONCE_SQL),
 ]
 
 
@@ -86,3 +92,26 @@ def test_fare_model_matches_least_squares(spark, sf_dir):
     assert got["per_mile"] == pytest.approx(coef[1], rel=1e-6, abs=1e-9)
     assert got["per_minute"] == pytest.approx(coef[2], rel=1e-6, abs=1e-9)
     assert got["r_squared"] == pytest.approx(r2, rel=1e-6)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_estimates_round_as_written(spark, data_root, folder_name):
+    def half_up(x):
+        return None if x is None else math.floor(x + Decimal("0.5"))
+
+    trips = spark.read.parquet(f"{data_root}/{folder_name}/geo_trips.parquet").where("trip_distance IS NULL OR NOT isnan(trip_distance)")
+    miles = {r["trip_id"]: (None if r["trip_distance"] is None else Decimal(repr(r["trip_distance"])), r["trip_duration_seconds"]) for r in trips.collect()}
+    for row in with_estimated_duration(trips, 12).collect():
+        tenths = half_up(miles[row["trip_id"]][0] * 50 if miles[row["trip_id"]][0] is not None else None)
+        assert (row["est_minutes"], row["est_seconds"]) == ((None, None) if tenths is None else (tenths / 10, tenths * 6))
+    for row in with_estimated_fare(trips, surge=1.5).collect():
+        far, seconds = miles[row["trip_id"]]
+        cents = None if far is None or seconds is None else half_up((250 + 250 * far + Decimal(50 * seconds) / 60) * Decimal("1.5"))
+        assert row["est_fare"] == (None if cents is None else cents / 100)
+
+
+def test_sums_count_every_amount(spark):
+    rows = spark.createDataFrame([(1, 10.0), (1, 1e21), (2, 10.0), (2, float("nan")), (3, 0.1), (3, 0.2), (4, None)], "k int, x double")
+    found = {r["k"]: (r["s"], r["m"]) for r in rows.groupBy("k").agg(exact_sum("x").alias("s"), exact_mean("x").alias("m")).collect()}
+    assert found[1] == (1e21 + 10, (1e21 + 10) / 2) and all(math.isnan(v) for v in found[2])
+    assert found[3] == (0.3, 0.15) and found[4] == (None, None)
