@@ -74,10 +74,18 @@ _LOWER[65:91] += 32
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each span, wherever it stands."""
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[data] * _power_table(BASE, len(data) + 1)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _power_table(_INVERSE, len(data) + 1)[starts])
+    """A 64-bit hash of the bytes of each span, wherever it stands; spans come in the order of their starts."""
+    found, first = np.empty(len(starts), np.uint64), 0
+    while first < len(starts):
+        base = starts[first]
+        last = int(np.searchsorted(starts, base + (1 << 19), "left"))
+        part = data[base:ends[first:last].max()]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[part] * _power_table(BASE, len(part) + 1)[:len(part)], out=sums[1:])
+        a, b = starts[first:last] - base, ends[first:last] - base
+        found[first:last] = mix((sums[b] - sums[a]) * _power_table(_INVERSE, len(part) + 1)[a])
+        first = last
+    return found
 
 
 def words(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
