@@ -282,7 +282,7 @@ def _without_spans(table: pa.Table, replies: pa.Table, keep: list[str]) -> list[
 def remove_repeated_strings(docs: DataFrame, id: str = "doc_id", text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` plus ``n_bytes``, ``spans`` (``start`` and ``end`` of each removed run of bytes) and ``kept``, the bytes that stay."""
     tasks = task_count(docs.sparkSession)
-    buckets = 2 * tasks
+    buckets = tasks  # few, since every block sends a row to every bucket
     blocks = docs.select(F.pmod(F.xxhash64(id, text), F.lit(4 * tasks)).cast("int").alias("block"), F.coalesce(F.col(id).cast("long"), F.lit(LAST)).alias("_id"),
                          F.xxhash64(text).alias("_version"), F.coalesce(F.col(text), F.lit("")).alias("_text"), *(F.col(c).alias(f"_keep_{c}") for c in keep))
     candidates = blocks.groupBy("block").applyInArrow(lambda t: _candidates(t, buckets), "bucket int, block int, anchors binary")
