@@ -20,15 +20,16 @@ def _loaded(spark: SparkSession, folder: str) -> DataFrame:
     return loaded_trips(tables.trip_records(spark, folder))
 
 
-def _stored(spark: SparkSession, name: str, result: DataFrame) -> DataFrame:
-    path = f"{run_folder(spark, name)}/{name}"
+def _stored(spark: SparkSession, name: str, result: DataFrame, target: str | None) -> DataFrame:
+    """Replace the table at ``target`` (by default one in a new run folder) and read it back."""
+    path = target or f"{run_folder(spark, name)}/{name}"
     storage.overwrite(result, path)
     return spark.read.schema(result.schema).parquet(path)
 
 
-def hourly_stats(spark: SparkSession, folder: str) -> DataFrame:
+def hourly_stats(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Hourly rollup of the landed table per clock hour and borough, stored as a table."""
-    return _stored(spark, "hourly_stats", rollups.hourly_stats(_landed(spark, folder)))
+    return _stored(spark, "hourly_stats", rollups.hourly_stats(_landed(spark, folder)), target)
 
 
 LANDED_HOURLY_STATS_SQL = """
@@ -42,9 +43,9 @@ SELECT *, CASE WHEN total_distance > 0 THEN total_fare / total_distance ELSE 0.0
 """
 
 
-def daily_summary(spark: SparkSession, folder: str) -> DataFrame:
+def daily_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Daily rollup of the landed table per pickup date and borough, stored as a table."""
-    return _stored(spark, "daily_summary", rollups.daily_summary(_landed(spark, folder)))
+    return _stored(spark, "daily_summary", rollups.daily_summary(_landed(spark, folder)), target)
 
 
 LANDED_DAILY_SUMMARY_SQL = """

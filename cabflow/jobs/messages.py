@@ -141,7 +141,9 @@ def publish_sample_messages(spark: SparkSession, folder: str, n: int = 10000) ->
     january = F.col("tpep_pickup_datetime").between(
         F.to_timestamp_ntz(F.lit("2024-01-01 00:00:00")),
         F.to_timestamp_ntz(F.lit("2024-01-31 23:59:59.999999")))
-    picked = M.convertible_rows(rows.filter(january)).orderBy("row_number").limit(n)
+    sample = M.convertible_rows(rows.filter(january)).select("row_number").orderBy("row_number").limit(n)
+    last = sample.agg(F.max("row_number")).first()[0] or 0
+    picked = rows.filter(january & (F.col("row_number") <= last))  # with the rows to skip, so that they are counted
     topic = f"{run_folder(spark, 'publish_sample_messages')}/topic"
     publish.publish_trips(picked.drop("row_number"), topic_path=topic, keyed=False, full=False)
     return spark.read.parquet(topic)

@@ -7,9 +7,11 @@ returns what it wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.config import run_folder
-from cabflow.plans import load, quality_job
+from cabflow.operators import quality
+from cabflow.plans import load, quality_job, storage
 from cabflow.sources import tables
 
 
@@ -44,6 +46,16 @@ def export_hourly_chart(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(chart.schema).json(out)
 
 
+def quarantine_geo_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the geo feed's bad and accepted rows to a table each; return the bad ones with the checks they fail."""
+    out = run_folder(spark, "quarantine_geo_trips")
+    checked = quality.with_failed_checks(tables.geo_trips(spark, folder))
+    bad = checked.filter(F.size("failed_checks") > 0)
+    storage.overwrite(bad, f"{out}/quarantined")
+    storage.overwrite(checked.filter(F.size("failed_checks") == 0).drop("failed_checks"), f"{out}/accepted")
+    return spark.read.schema(bad.schema).parquet(f"{out}/quarantined")
+
+
 LOADED_TRIPS_TABLE_SQL = """
 SELECT CAST(VendorID AS INTEGER) AS vendor_id, tpep_pickup_datetime AS pickup_datetime,
        tpep_dropoff_datetime AS dropoff_datetime, CAST(passenger_count AS BIGINT) AS passenger_count,

@@ -8,6 +8,8 @@ processing-time trigger against the live topic.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import run_folder
@@ -17,6 +19,8 @@ from cabflow.sources import tables
 from cabflow.streaming import ingest, live, sinks, watermarked
 from cabflow.streaming.sources import parquet_stream
 
+log = logging.getLogger(__name__)
+
 
 def _landed_stream(spark: SparkSession, folder: str) -> DataFrame:
     return parquet_stream(spark, tables.table_path(folder, tables.LANDED_TRIPS))
@@ -101,9 +105,14 @@ def stream_gate_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def watermarked_minute_rollup(spark: SparkSession, folder: str, lateness: str = "10 minutes") -> DataFrame:
-    """Minutes of accepted topic messages, finalised after ``lateness``; later rows dropped."""
+    """Minutes of accepted topic messages, finalised after ``lateness``; later rows dropped.
+
+    Messages whose pickup lies well after they were sent go to a table of their own.
+    """
     out = run_folder(spark, "watermarked_minute_rollup")
-    trips = M.conform_typed(M.accepted_messages(_topic_stream(spark, folder)))
+    trips, early = watermarked.split_future_pickups(M.decode_messages(_topic_stream(spark, folder)))
+    sinks.drain(sinks.append_files(early, f"{out}/future", f"{out}/future-checkpoint", sinks.trigger_options()))
+    log.info("set aside %d messages with a future pickup", spark.read.schema(early.schema).parquet(f"{out}/future").count())
     result = watermarked.watermarked_minute_rollup(trips, lateness)
     query = sinks.append_files(result.withColumn("segment", live.hour_segment("minute_start")),
                                f"{out}/result", f"{out}/checkpoint", sinks.trigger_options())
@@ -111,17 +120,23 @@ def watermarked_minute_rollup(spark: SparkSession, folder: str, lateness: str =
     return spark.read.parquet(f"{out}/result").select(*result.columns)
 
 
-def paced_replay_publish(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
-    """Replay trip files onto a topic stand-in, a fixed number of files per micro-batch."""
+def paced_replay_publish(spark: SparkSession, folder: str, files_per_batch: int = 1,
+                         interval: str = "1 second") -> DataFrame:
+    """Replay trip files onto a topic stand-in: ``files_per_batch`` files every ``interval``."""
     out = run_folder(spark, "paced_replay_publish")
     rows = parquet_stream(spark, tables.table_path(folder, tables.TRIP_RECORDS),
                           max_files_per_trigger=files_per_batch)
-    # A paced batch holds only a few files; spread their rows over all cores
-    # before the JSON encoding.
-    rows = rows.repartition(spark.sparkContext.defaultParallelism)
     published = M.encode_messages(M.normalize_messages(rows, full=True, whole_seconds=True), keyed=True)
-    sinks.drain(sinks.append_files(published, f"{out}/topic", f"{out}/checkpoint", sinks.trigger_options()))
-    return spark.read.parquet(f"{out}/topic")
+    query = sinks.append_files(published, f"{out}/topic", f"{out}/checkpoint",
+                               sinks.trigger_options(available_now=False, every=interval))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    sent = spark.read.parquet(f"{out}/topic")
+    skipped = tables.trip_records(spark, folder).filter(M.reject_reason().isNotNull()).count()
+    log.info("replayed %d messages, skipped %d rows", sent.count(), skipped)
+    return sent
 
 
 # The same results stated as batch SQL over the whole tables.

@@ -327,3 +327,9 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
     cols = [F.col(f"`{c}`") for c in df.columns]
     return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") >= 2))
+
+
+def with_failed_checks(df: DataFrame, fields: list[str] | None = None, rules: list[Rule] | None = None) -> DataFrame:
+    """Add ``failed_checks``: the names of all checks a row fails, in report order."""
+    failed = [F.when(F.coalesce(c.bad(), F.lit(False)), F.lit(c.name)) for c in checks_for(fields, rules)]
+    return df.withColumn("failed_checks", F.array_compact(F.array(*failed)))

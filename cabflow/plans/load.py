@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabflow.operators import rankings, reports, rollups
@@ -64,6 +65,58 @@ def batch_load(spark: SparkSession, source: str, target: str, report_dir: str |
     return LoadResult(table, rows, after)
 
 
+# Names of the trip-file columns, in the order of WAREHOUSE_COLUMNS.
+TRIP_FILE_COLUMNS = [
+    "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "passenger_count", "trip_distance",
+    "RatecodeID", "store_and_fwd_flag", "PULocationID", "DOLocationID", "payment_type", "fare_amount",
+    "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount",
+    "congestion_surcharge", "Airport_fee",
+]
+
+
+def _fitted(name: str, source: str, target: str) -> Column:
+    """Column ``name`` as ``target``; a value that would change fails the job."""
+    value = F.col(f"`{name}`")
+    if source == target:
+        return value
+    fitted = value.try_cast(target)
+    lost = fitted.isNull()
+    if target in ("int", "bigint"):
+        lost = lost | (fitted.cast(source) != value)
+    return F.when(value.isNotNull() & lost, F.raise_error(F.concat(F.lit(f"{name} does not fit {target}: "), value.cast("string"))).cast(target)).otherwise(fitted)
+
+
+def conform_by_name(raw: DataFrame) -> DataFrame:
+    """Trip-file columns found by name, whatever their case, order and types; a missing one is NULL."""
+    found = {f.name.lower(): f for f in raw.schema}
+    columns = []
+    for source, (name, target) in zip(TRIP_FILE_COLUMNS, WAREHOUSE_COLUMNS):
+        field_ = found.get(source.lower())
+        column = _fitted(field_.name, field_.dataType.simpleString(), target) if field_ else F.lit(None).cast(target)
+        columns.append(column.alias(name))
+    return raw.select(*columns)
+
+
+def load_mixed_months(spark: SparkSession, source: str, table: str, target: str) -> DataFrame:
+    """Load every trip file under ``source`` into the table named ``table``, though their column types differ.
+
+    Files with equal columns are read together.  All rows are first written to
+    the new folder ``target``, and only then does the name point there, so a
+    failed load leaves the old table as it was.
+    """
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet").load(source)
+    layouts: dict[str, list[str]] = {}
+    for row in listing.select("path").orderBy("path").toLocalIterator():  # one file per month
+        layouts.setdefault(spark.read.parquet(row["path"]).schema.json(), []).append(row["path"])
+    months = [conform_by_name(spark.read.parquet(*paths)) for paths in layouts.values()]
+    if not months:
+        raise FileNotFoundError(f"no trip files under {source}")
+    trips = with_pickup_month(reduce(DataFrame.unionByName, months))
+    storage.overwrite(trips, target, ["pickup_month"])
+    storage.create_table(spark, table, TRIPS_SCHEMA, target, replace=True, partition_by=["pickup_month"])
+    return spark.table(table)
+
+
 # Columns the legacy load copies from landed files.
 LANDED_COLUMNS = [
     ("trip_id", "string"), ("vendor_id", "string"), ("pickup_datetime", "timestamp_ntz"),

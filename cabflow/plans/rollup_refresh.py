@@ -49,12 +49,14 @@ def refresh_rollups(spark: SparkSession, trips: DataFrame, stored_dir: str,
                     dates: list[dt.date]) -> DataFrame:
     """Recompute the stored rollups for ``dates`` only; return their daily rows afterwards.
 
-    A chosen date that no longer has any trips keeps its old stored rows: a
-    dynamic overwrite only replaces partitions it writes.
+    A chosen date that no longer has any trips has no stored rows afterwards.
     """
     chosen = on_dates(trips, dates)
-    storage.overwrite_partitions(rollups.daily_summary(chosen), f"{stored_dir}/{DAILY}", ["trip_date"])
-    storage.overwrite_partitions(_stored_hourly(chosen), f"{stored_dir}/{HOURLY}", ["trip_date"])
+    with_trips = {r[0] for r in chosen.select(F.to_date("pickup_datetime")).distinct().collect()}  # chosen dates at most
+    for name, rows in ((DAILY, rollups.daily_summary(chosen)), (HOURLY, _stored_hourly(chosen))):
+        storage.overwrite_partitions(rows.repartition("trip_date"), f"{stored_dir}/{name}", ["trip_date"])
+        for date in sorted(set(dates) - with_trips):
+            storage.empty_partition(rows, f"{stored_dir}/{name}", "trip_date", date)
     daily = spark.read.parquet(f"{stored_dir}/{DAILY}")
     return (daily.filter(F.col("trip_date").isin(sorted(set(dates))))
             .select("trip_date", "borough", "total_trips", "total_revenue", "avg_trip_distance",

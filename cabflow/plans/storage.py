@@ -21,6 +21,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
      .partitionBy(*partition_by).parquet(path))
 
 
+def empty_partition(like: DataFrame, path: str, column: str, value: object) -> None:
+    """Replace one partition of the table at ``path`` by no rows, if it exists."""
+    partition = f"{path}/{column}={value}"
+    if path_exists(like.sparkSession, partition):
+        overwrite(like.drop(column).limit(0), partition)
+
+
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows to the table at ``path``, creating it when absent."""
     writer = df.write.mode("append")

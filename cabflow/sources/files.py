@@ -35,32 +35,34 @@ def file_inventory(spark: SparkSession, path: str, glob: str = "*.parquet") -> D
 
 
 def with_file_position(spark: SparkSession, path: str, glob: str = "*.parquet",
-                       below_index: int | None = None) -> DataFrame:
+                       first: int | None = None) -> DataFrame:
     """Every row with ``row_number``: its 1-based position when files are read in name order.
 
     Rows keep their stored order inside a file.  The position is the file's
     starting offset (a running sum of the row counts of earlier files, computed
     over the small per-file table) plus the row's index in its file, so no
     global sort of the rows is needed.  The per-file table has one row per
-    file; adaptive execution broadcasts it when it is small.  With
-    ``below_index``, rows at or past that index in their file are dropped before
-    the join.
+    file; adaptive execution broadcasts it when it is small.  With ``first``,
+    only that many rows are returned, and only the files that hold them are read.
     """
     df = _reader(spark, glob).parquet(path)
     data_cols = [F.col(f"`{c}`") for c in df.columns]
-    rows = df.select(*data_cols, F.struct("_metadata.file_name", "_metadata.file_path").alias("_file"),
-                     F.col("_metadata.row_index").alias("_idx"))
-    per_file = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    if below_index is not None:
-        rows = rows.filter(F.col("_idx") < below_index)
+    file = F.struct("_metadata.file_name", "_metadata.file_path").alias("_file")
+    per_file = df.select(file).groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
     before = F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1))
     offsets = per_file.select("_file", F.coalesce(before, F.lit(0)).alias("_start"))
-    return (rows.join(offsets, "_file")
-            .select((F.col("_start") + F.col("_idx") + 1).alias("row_number"), *df.columns))
+    if first is not None:
+        # every file counted holds a row, so there are at most ``first`` of these
+        held = offsets.filter(F.col("_start") < first).collect()
+        df = df.filter(F.col("_metadata.file_path").isin([r["_file"]["file_path"] for r in held]))
+        offsets = spark.createDataFrame(held, offsets.schema)
+    rows = df.select(*data_cols, file, F.col("_metadata.row_index").alias("_idx"))
+    numbered = (rows.join(offsets, "_file")
+                .select((F.col("_start") + F.col("_idx") + 1).alias("row_number"), *data_cols))
+    return numbered if first is None else numbered.filter(F.col("row_number") <= first)
 
 
 def first_rows_in_file_order(spark: SparkSession, path: str, n: int = 10000,
                              glob: str = "*.parquet") -> DataFrame:
     """The first ``n`` rows with files taken in name order, with their position."""
-    return (with_file_position(spark, path, glob, below_index=n)
-            .filter(F.col("row_number") <= n).orderBy("row_number"))
+    return with_file_position(spark, path, glob, first=n).orderBy("row_number")

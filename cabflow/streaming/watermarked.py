@@ -12,10 +12,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.functions.money import exact_sum
-from cabflow.functions.timefn import EPOCH_NTZ, epoch_micros
+from cabflow.functions.timefn import EPOCH_NTZ, epoch_micros, parse_iso
+from cabflow.operators.messages import conform_typed
 from cabflow.operators.rollups import MINUTE_DIMENSIONS
 
 
+def split_future_pickups(decoded: DataFrame, ahead: str = "1 hour") -> tuple[DataFrame, DataFrame]:
+    """Accepted messages as typed trips, and those whose pickup lies more than ``ahead`` after the record's timestamp.
+
+    One such pickup would move the watermark past every real trip to come.
+    """
+    accepted = decoded.filter("accepted").select("partition", "offset", "timestamp", "msg.*")
+    pickup = F.timestamp_micros(epoch_micros(parse_iso("pickup_datetime")))
+    future = F.coalesce(pickup > F.col("timestamp") + F.expr(f"INTERVAL {ahead}"), F.lit(False))
+    return conform_typed(accepted.filter(~future)), accepted.filter(future)
+
+
 def watermarked_minute_rollup(trips: DataFrame, lateness: str = "10 minutes",
                               dims: list[str] | None = None) -> DataFrame:
     """Minute rollup of a trip stream, finalised once the watermark passes each minute."""
