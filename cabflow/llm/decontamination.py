@@ -1,10 +1,11 @@
 """Benchmark items found in training documents, also when edited.
 
-Word n-grams of the items that are rare in the documents serve as seeds.  Where
-a document holds a seed, Smith-Waterman alignment compares the item with the
-words around it: a match counts 1, a changed, missing or extra word -1.  The
-score is the best alignment's share of the item's length, so an exact copy has
-1.0 and a copy with every tenth word changed 0.8.
+All word n-grams of the items serve as seeds, however many documents hold them:
+what is left of an edited copy may be common.  Where a document holds a seed,
+Smith-Waterman alignment compares the item with the words around it: a match
+counts 1, a changed, missing or extra word -1.  The score is the best alignment's
+share of the item's length, so an exact copy has 1.0 and a copy with every tenth
+word changed 0.8.
 
 Items are taken in blocks of bounded size against all documents.  Items with
 fewer words than an n-gram and null texts on either side match nothing.
@@ -24,11 +25,11 @@ from pyspark.sql import types as T
 from cabflow.llm.text_arrays import slabs, text_bytes, word_grams, words
 
 GRAM = 3
-RARE = 100
 MIN_SCORE = 0.45
 BLOCK_BYTES = 8 << 20
 SLAB_BYTES = 1 << 22
 ALIGNED_AT_ONCE = 1 << 20
+HITS_AT_ONCE = 1 << 20
 
 
 class Items:
@@ -42,20 +43,6 @@ class Items:
         first, grams = word_grams(owner, self.words, GRAM)
         order = np.argsort(grams, kind="stable")
         self.grams, self.item, self.place = grams[order], owner[first[order]], (first - self.begins[owner[first]])[order]
-        self.distinct = np.unique(self.grams)
-
-    def keep_rare(self, counts: np.ndarray, rare: int) -> None:
-        """Seeds: n-grams in at most ``rare`` documents, and always the rarer half of each item's.
-
-        An item copied into very many documents has no rare n-gram, but still has rarer ones.
-        """
-        found = counts[np.searchsorted(self.distinct, self.grams)]
-        limit = np.zeros(len(self.ids))
-        for item in range(len(self.ids)):
-            own = found[self.item == item]
-            limit[item] = max(rare, np.median(own)) if len(own) else rare
-        seeds = found <= limit[self.item]
-        self.grams, self.item, self.place = self.grams[seeds], self.item[seeds], self.place[seeds]
 
 
 def _hits(table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,11 +81,28 @@ def align(items: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _match(items: Items, offsets: np.ndarray, data: np.ndarray, min_score: float) -> tuple[np.ndarray, ...]:
     """Text index, item index, score, and the word number where the match ends, one row for each text and item."""
     owner, _, _, hashes = words(offsets, data)
+    bounds = np.searchsorted(owner, np.arange(len(offsets)))
     first, grams = word_grams(owner, hashes, GRAM)
     hit, at = _hits(items.grams, grams)
     many = np.searchsorted(items.grams, grams[hit], "right") - at
+    piece = np.cumsum(many) // HITS_AT_ONCE
+    cuts = np.searchsorted(piece, np.arange(piece[-1] + 2 if len(piece) else 1))
+    found = [_aligned(items, owner, bounds, hashes, first[hit[a:b]], at[a:b], many[a:b], min_score) for a, b in zip(cuts, cuts[1:])]
+    if not found:
+        none = np.zeros(0, np.int64)
+        return none, none, np.zeros(0), none
+    text, item, score, end = (np.concatenate(c) for c in zip(*found))
+    order = np.lexsort((end, -score, item, text))
+    pair = text[order] * len(items.ids) + item[order]
+    order = order[np.r_[True, pair[1:] != pair[:-1]]] if len(order) else order
+    return text[order], item[order], score[order], end[order]
+
+
+def _aligned(items: Items, owner: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, hit: np.ndarray, at: np.ndarray, many: np.ndarray,
+             min_score: float) -> tuple[np.ndarray, ...]:
+    """Good matches around the words ``hit``, where ``many`` seeds from ``at`` on begin."""
     at = np.repeat(at, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
-    hit = np.repeat(first[hit], many)
+    hit = np.repeat(hit, many)
     item, start = items.item[at], hit - items.place[at]
     length = np.diff(items.begins)
     slack = length[item] // 4 + 2
@@ -107,7 +111,6 @@ def _match(items: Items, offsets: np.ndarray, data: np.ndarray, min_score: float
     _, keep = np.unique(np.stack([owner[hit], item, cell]), axis=1, return_index=True)
     hit, item, cell, slack = hit[keep], item[keep], cell[keep], slack[keep]
     text = owner[hit]
-    bounds = np.searchsorted(owner, np.arange(len(offsets)))
     begin = np.maximum(cell * 2 * slack - slack, bounds[text])
     finish = np.minimum(cell * 2 * slack + 3 * slack + length[item], bounds[text + 1])
     score, end = np.zeros(len(hit)), np.zeros(len(hit), np.int64)
@@ -122,37 +125,11 @@ def _match(items: Items, offsets: np.ndarray, data: np.ndarray, min_score: float
         best, last = align(wanted, passage)
         score[part], end[part] = best / length[item[part]], begin[part] + last - bounds[text[part]]
     good = np.flatnonzero(score >= min_score)
-    good = good[np.lexsort((end[good], -score[good], item[good], text[good]))]
-    pair = text[good] * len(length) + item[good]
-    good = good[np.r_[True, pair[1:] != pair[:-1]]] if len(good) else good
     return text[good], item[good], score[good], end[good]
 
 
-def _document_counts(docs: DataFrame, items: Items) -> np.ndarray:
-    """In how many documents each distinct n-gram of the items occurs."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(items.distinct), np.int64)
-        for batch in batches:
-            offsets, data = text_bytes(batch.column(0))
-            for a, b in slabs(offsets, SLAB_BYTES):
-                owner, _, _, hashes = words(offsets[a:b + 1] - offsets[a], data[offsets[a]:offsets[b]])
-                first, grams = word_grams(owner, hashes, GRAM)
-                hit, at = _hits(items.distinct, grams)
-                found = np.unique(owner[first[hit]] * len(counts) + at) % max(len(counts), 1)
-                counts += np.bincount(found, minlength=len(counts))
-        some = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(counts[some])], names=["gram", "docs"])
-
-    rows = docs.mapInArrow(run, "gram long, docs long").groupBy("gram").agg(F.sum("docs")).collect()
-    counts = np.zeros(len(items.distinct), np.int64)
-    for gram, number in rows:
-        counts[gram] = number
-    return counts
-
-
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-                       item_text: str = "text", rare: int = RARE, min_score: float = MIN_SCORE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+                       item_text: str = "text", min_score: float = MIN_SCORE, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``item_id``, ``score`` (``min_score`` to 1) and ``end_word``, one row for each document and item found in it."""
     schema = T.StructType([T.StructField("doc_id", docs.schema[id].dataType), T.StructField("item_id", T.LongType()),
                            T.StructField("score", T.DoubleType()), T.StructField("end_word", T.LongType())])
@@ -163,8 +140,6 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     def search(block: int) -> DataFrame:
         rows = known.where(F.pmod(F.xxhash64("i", "t"), F.lit(blocks)) == block).orderBy("i", "t").collect()
         items = Items([r[0] for r in rows], [r[1] for r in rows])
-        if len(items.grams):
-            items.keep_rare(_document_counts(source.select(F.col(text)), items), rare)
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:

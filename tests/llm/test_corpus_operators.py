@@ -98,6 +98,15 @@ def test_exact_and_edited_benchmark_items(spark):
     assert find_contamination(docs, items.limit(0)).count() == 0
 
 
+def test_edited_item_in_very_many_documents(spark):
+    words = [f"b{k}" for k in range(30)]
+    edited = " ".join("new" if k % 5 == 4 else w for k, w in enumerate(words))  # made up: every fifth word changed
+    items = spark.createDataFrame([(9, " ".join(words))], "item_id long, text string")
+    for copies in (90, 150):
+        docs = spark.createDataFrame([(k, f"n{k} {edited} m{k}") for k in range(copies)], "doc_id long, text string")
+        assert sorted(r["doc_id"] for r in find_contamination(docs, items).collect()) == list(range(copies))
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k % 50 or None, "same" if k % 3 == 0 else f"t{k}", 1 + k % 17 if k % 11 else None) for k in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, shard string, size long")
