@@ -3,8 +3,9 @@
 Centroids come from a bounded sample that is halved again and again, so that the
 posting lists hold about equally many vectors.  Every vector is indexed, those
 near a boundary in several lists.  A graph that links neighbouring centroids
-finds the lists of a vector; a query reads the lists whose centroids are nearly
-as close as its closest one, and ``LEAST_PROBES`` lists at least.
+finds the lists of a vector.  How many lists a query reads follows from the table
+at hand: some queries are compared with all vectors, and all queries read as many
+lists as those need to find the share ``RECALL`` of their true neighbours.
 
 Vectors get one more component that gives all the same length, so the largest
 inner product is the smallest distance.  Scores are computed on the original
@@ -30,9 +31,8 @@ LIST_SIZE = 256
 REPLICAS = 4
 REPLICA_RATIO = 1.15
 REPLICA_SPREAD = 0.6
-PROBES = 80
-LEAST_PROBES = 56
-PROBE_RATIO = 1.4
+RECALL = 0.96
+MEASURED = 128
 DEGREE = 16
 PIECE = 4096
 
@@ -149,15 +149,57 @@ class CentroidGraph:
         row, at = np.nonzero(chosen)
         return np.stack([row, found[row, at]])
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """Lists to read for each query, as (row, list) pairs."""
-        found, apart = self.nearest(vectors, PROBES)
-        row, at = np.nonzero((apart <= PROBE_RATIO * apart[:, :1]) | (np.arange(found.shape[1]) < LEAST_PROBES))
-        return np.stack([row, found[row, at]])
+    def probes(self, queries: np.ndarray, lists: int) -> np.ndarray:
+        """The closest ``lists`` lists of each query, as (row, list) pairs."""
+        found, _ = self.nearest(self.flat(queries), lists)
+        return np.stack([np.repeat(np.arange(len(found)), found.shape[1]), found.ravel()])
+
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and list, how many lists are closer."""
+        order = np.argsort(self._apart(self.flat(queries), self.centroids, self.norms), axis=1, kind="stable")
+        return np.argsort(order, axis=1).astype(np.int32)
+
+    @staticmethod
+    def flat(queries: np.ndarray) -> np.ndarray:
+        """Queries have nothing in the added component."""
+        return np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
+
+
+def _lists_to_read(placed: DataFrame, asking: DataFrame, graph: CentroidGraph, width: int, k: int) -> int:
+    """How many lists queries must read to find the share ``RECALL`` of their ``k`` nearest, by comparing some with all vectors."""
+    drawn = asking.orderBy(F.xxhash64("id", F.lit(7)), "id").limit(MEASURED).select("id", "vector").toArrow()
+    if not drawn.num_rows:
+        return 1
+    asked, wanted = drawn["id"].to_numpy(), _matrix(drawn["vector"], width)
+    places, most = graph.places(wanted), REPLICAS * k  # a vector stands in so many lists at most
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score, ids, place = np.zeros((len(asked), 0)), np.zeros((len(asked), 0), np.int64), np.zeros((len(asked), 0), np.int32)
+        for batch in batches:
+            own = np.broadcast_to(batch.column(0).to_numpy(), (len(asked), batch.num_rows))
+            now = np.where(own == asked[:, None], -np.inf, wanted @ _matrix(batch.column(1), width).T)
+            score, ids, place = np.hstack([score, now]), np.hstack([ids, own]), np.hstack([place, places[:, batch.column(2).to_numpy()]])
+            if score.shape[1] > most:
+                best = np.argpartition(-score, most - 1, axis=1)[:, :most]
+                score, ids, place = (np.take_along_axis(x, best, 1) for x in (score, ids, place))
+        ends = pa.array(np.arange(len(asked) + 1) * score.shape[1], pa.int32())
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(asked), dtype=np.int32)), *(pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (score, ids, place))],
+                                         names=["query", "scores", "ids", "places"])
+
+    def needed(table: pa.Table) -> pa.Table:
+        score, ids, place = (np.concatenate([c.flatten().to_numpy() for c in table[name].chunks]) for name in ("scores", "ids", "places"))
+        order = np.lexsort((place, ids))
+        order = order[np.isfinite(score[order])]
+        order = order[np.unique(ids[order], return_index=True)[1]]  # the closest list of each vector
+        return pa.table({"lists": pa.array(place[order[np.lexsort((ids[order], -score[order]))[:k]]] + 1, pa.int32())})
+
+    rows = (placed.select("id", "vector", "list").mapInArrow(compare, "query int, scores array<double>, ids array<long>, places array<int>")
+            .groupBy("query").applyInArrow(needed, "lists int").toArrow())
+    return int(np.quantile(rows["lists"].to_numpy(), RECALL, method="higher")) if rows.num_rows else 1
 
 
-def _listed(vectors: DataFrame, graph: CentroidGraph, width: int, probe: bool) -> DataFrame:
-    """``id``, ``vector`` and ``list`` for each list that holds a vector or that a query reads."""
+def _listed(vectors: DataFrame, graph: CentroidGraph, width: int, probes: int = 0) -> DataFrame:
+    """``id``, ``vector`` and ``list`` for each list that holds a vector, or for the ``probes`` lists that a query reads."""
     kind = vectors.schema["vector"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +207,7 @@ def _listed(vectors: DataFrame, graph: CentroidGraph, width: int, probe: bool) -
             for first in range(0, batch.num_rows, 1024):
                 part = batch.slice(first, 1024)
                 own = _matrix(part.column(1), width)
-                row, home = graph.probes(np.column_stack([own, np.zeros(len(own))]).astype(np.float32)) if probe else graph.homes(graph.extended(own))
+                row, home = graph.probes(own, probes) if probes else graph.homes(graph.extended(own))
                 part = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home.astype(np.int32))], names=["id", "vector", "list"])
 
@@ -208,11 +250,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, id: str = "vec_id", vec
     points = _matrix(drawn["vector"], width) if count else np.zeros((1, width))
     graph = CentroidGraph(points, min(max(count // list_size, 1), max(sample // 16, 1)), longest or 0.0)
 
-    placed = saved(_listed(indexed, graph, width, False), "posting-lists")
+    placed = saved(_listed(indexed, graph, width), "posting-lists")
     pieces = placed.groupBy("list").agg(F.ceil(F.count("*") / PIECE).cast("int").alias("pieces"))  # one row for each centroid
     held = placed.join(F.broadcast(pieces), "list").select("id", "vector", "list", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int").alias("piece"))
     asking = saved(rows.where("asks").groupBy("vector").agg(F.min("id").alias("id")), "queries")
-    probing = (_listed(asking, graph, width, True).join(F.broadcast(pieces), "list")
+    probing = (_listed(asking, graph, width, _lists_to_read(placed, asking, graph, width, k)).join(F.broadcast(pieces), "list")
                .select("id", "vector", "list", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece")))
     found = (held.groupBy("list", "piece").cogroup(probing.groupBy("list", "piece"))
              .applyInArrow(lambda a, b: _best(a, b, width, k + 1), "query long, id long, score double").distinct())

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,19 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert found["query_id"].nunique() == 75 and right / (75 * 20) >= 0.9
 
 
+def test_nearest_vectors_in_very_many_lists(spark):
+    points = np.random.default_rng(4).normal(size=(16_384, 64))
+    points /= np.linalg.norm(points, axis=1)[:, None]
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(points)), "embedding": list(points)}))
+    found = nearest_vectors(table, F.col("vec_id") % 100 == 0, list_size=16).toPandas()  # 1024 lists
+    right = 0
+    for query, own in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        right += len(set(np.argsort(-scores)[:20]) & set(own["vec_id"]))
+    assert found["query_id"].nunique() == 164 and right / (164 * 20) >= 0.9
+
+
 def test_connected_components(spark):
     edges = [(k, k + 1) for k in range(1, 30)] + [(50, 40), (60, 50), (70, 70)]
     found = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
