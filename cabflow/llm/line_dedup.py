@@ -7,6 +7,9 @@ mean equal lines everywhere, without an exchange.  Two blocks name any run.
 Suffixes that agree on a run of at least ``min_words`` words form an interval of
 the suffix order; its first member stays and the later copies are deleted.
 
+Only whole lines go.  Of a passage that begins or ends inside a line, the whole
+lines between are deleted; the rest is for ``substring_dedup``.
+
 Lines are equal when their words are, whatever the white space and the case of
 A-Z.  Blank lines take no part, and go when the lines around them do.
 "Earlier" means a smaller (id, text hash, line number).  Rows with a null id or
@@ -26,7 +29,7 @@ from pyspark.sql import types as T
 from cabflow.llm.tables import saved
 from cabflow.llm.text_arrays import BASE, mix, slabs, text_bytes, words
 
-MIN_WORDS = 50
+MIN_WORDS = 8
 SLAB_BYTES = 1 << 22
 _SEEDS = (np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344))
 _RUN = T.StructType([T.StructField(n, T.LongType()) for n in ("name", "name2", "id", "version", "first", "last")])

@@ -80,13 +80,20 @@ def test_repeated_strings_against_all_strings(spark, documents):
 def test_repeated_line_runs(spark):
     run = "\n".join(" ".join(f"{a}{k}" for k in range(20)) for a in "pqr")  # three lines of 20 words
     rows = [(1, f"first\n{run}\nlast", "x"), (2, f"other\n{run}\nlast", "x"), (3, run.split("\n")[0], "x"), (4, None, "x"), (None, run, "x"), (5, "", "x")]
-    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, first string")).collect()}
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, first string"), min_words=50).collect()}
     assert found[1] == (rows[0][1], 0)
     assert found[2] == ("other", 4)  # the run goes on to "last"
     assert found[3] == (rows[2][1], 0)  # too short
     assert found[4] == (None, 0) and found[None] == (run, 0) and found[5] == ("", 0)
 
 
+def test_repeated_passage_that_begins_and_ends_inside_lines(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(20)) for x in "abc")
+    rows = [(1, f"one {a}\n{b}\n{c} two"), (2, f"three {a}\n{b}\n{c} four"), (3, "five\nb0 b1 b2"), (4, "six\nb0 b1 b2")]
+    found = {r["doc_id"]: (r["text"], r["removed_lines"]) for r in remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: (rows[0][1], 0), 2: (f"three {a}\n{c} four", 1), 3: (rows[2][1], 0), 4: (rows[3][1], 0)}
+
+
 def test_exact_and_edited_benchmark_items(spark):
     item = " ".join(f"b{k}" for k in range(30))
     edited = item.replace("b7 ", "new ").replace("b19 ", "")
