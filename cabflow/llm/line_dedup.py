@@ -4,8 +4,8 @@ Every line has an id from its words, and every start of a line sequence is a
 suffix.  Prefix doubling names the first 1, 2, 4, ... lines of each suffix: the
 name of a block follows from the names of its two halves, so that equal names
 mean equal lines everywhere, without an exchange.  Two blocks name any run.
-Suffixes that agree on a run of at least ``min_words`` words form an interval of
-the suffix order; its first member stays and the later copies are deleted.
+No suffix order is built: runs of at least ``min_words`` words are grouped by
+their names, the first of each group stays and the later copies are deleted.
 
 Only whole lines go.  Of a passage that begins or ends inside a line, the whole
 lines between are deleted; the rest is for ``substring_dedup``.
