@@ -37,6 +37,23 @@ def exact_mean(c: Column | str) -> Column:
     return F.try_divide(exact_sum(x), F.count(x).cast("double"))
 
 
+def mean_half_up(c: Column | str, digits: int = 2) -> Column:
+    """Mean of the non-NULL values, rounded half up to ``digits`` decimals without passing through a double.
+
+    1.00 and 1.01 give 1.01, though no double equals their mean.  If a value
+    lies beyond the exact sum's range (NaN too), the mean stays as it is.
+    """
+    x = _col(c)
+    fits = x.try_cast(SUM_TYPE)
+    unit = 10 ** (8 - digits)  # one step of the result, in the sum's last digit
+    total = (F.sum(fits) * F.lit(10 ** 8)).cast("decimal(38,0)")
+    count = F.count(fits).cast("decimal(20,0)")
+    raised, step = total * 2 + count * unit, count * (2 * unit)
+    steps = F.floor((raised - F.pmod(raised, step)) / step)
+    exact = F.when(count > 0, steps.cast("double") / F.lit(float(10 ** digits)))
+    return F.when(F.count(x) == F.count(fits), exact).otherwise(exact_mean(x))
+
+
 def round_half_up(c: Column | str, digits: int = 2) -> Column:
     """Round to ``digits`` decimals, halves upward: floor(x * 10^d + 0.5) / 10^d."""
     scale = float(10 ** digits)

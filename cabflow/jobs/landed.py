@@ -179,9 +179,9 @@ GROUP BY 1, 2
 """
 
 
-def landed_trips_once(spark: SparkSession, folder: str) -> DataFrame:
+def landed_trips_once(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The landed table with repeated deliveries merged, stored as a table."""
-    return _stored(spark, "landed_trips_once", L.landed_trips_once(tables.landed_trips(spark, folder)))
+    return _stored(spark, "landed_trips_once", L.landed_trips_once(_landed(spark, folder)), target)
 
 
 LANDED_TRIPS_ONCE_SQL = """

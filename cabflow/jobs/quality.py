@@ -147,7 +147,7 @@ FROM p
 
 GEO_NUMERIC_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{f}' AS field, CAST(MIN({f}) AS DOUBLE) AS min_value, CAST(MAX({f}) AS DOUBLE) AS max_value, "
-    f"floor(CAST(SUM(CAST({f} AS DECIMAL(28,8))) AS DOUBLE) / COUNT({f}) * 100 + 0.5) / 100 AS avg_value "
+    f"floor((SUM(CAST(CAST({f} AS DECIMAL(28,8)) * 100000000 AS HUGEINT)) * 2 + COUNT({f}) * 1000000)::DOUBLE / (COUNT({f}) * 2000000)) / 100 AS avg_value "
     f"FROM geo_trips" for f in Q.PROFILE_FIELDS)
 
 GEO_VALUE_COUNTS_SQL = """

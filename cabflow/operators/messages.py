@@ -208,14 +208,12 @@ def decode_messages(records: DataFrame) -> DataFrame:
     for f in STRING_FIELDS:
         kind = _json_kind(m[f])
         bad_string = bad_string | (kind.isNotNull() & ~kind.isin("STRING", "VOID"))
-    # The lenient parser also reads the quoted texts "NaN" and "Infinity" as
-    # numbers.  Only rows holding such a value look at the raw text to see
-    # whether a number field was quoted.
-    any_odd = F.lit(False)
+    # The lenient parser also reads the quoted text "NaN" as a number.  Only
+    # rows holding such a value look up whether the field itself was quoted.
+    quoted_number = F.lit(False)
     for f in INTEGER_FIELDS + DOUBLE_FIELDS:
-        any_odd = any_odd | F.isnan(m[f]) | (F.abs(m[f]) == F.lit(float("inf")))
-    quoted = t.rlike(r'"(' + "|".join(INTEGER_FIELDS + DOUBLE_FIELDS) + r')"\s*:\s*"')
-    quoted_number = F.when(any_odd, quoted).otherwise(F.lit(False))
+        quoted = F.coalesce(_json_kind(strict, f"$.{f}") == "STRING", F.lit(False))
+        quoted_number = quoted_number | F.when(F.isnan(m[f]), quoted).otherwise(F.lit(False))
     beyond = F.lit(False)  # numbers that their column can't hold
     for f in INTEGER_FIELDS:
         beyond = beyond | (~F.isnan(m[f]) & (F.abs(m[f]) > F.lit(float(2 ** 31 - 1))))

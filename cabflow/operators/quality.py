@@ -15,7 +15,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabflow.functions.money import exact_mean, pct_half_up, round_half_up
+from cabflow.functions.money import mean_half_up, pct_half_up
 from cabflow.functions.timefn import parse_iso
 
 
@@ -217,7 +217,7 @@ def numeric_profile(df: DataFrame, fields: list[str] | None = None) -> DataFrame
     for i, f in enumerate(fields):
         aggs += [F.min(F.col(f).cast("double")).alias(f"mn{i}"),
                  F.max(F.col(f).cast("double")).alias(f"mx{i}"),
-                 round_half_up(exact_mean(F.col(f).cast("double")), 2).alias(f"av{i}")]
+                 mean_half_up(F.col(f).cast("double")).alias(f"av{i}")]
     one = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(f).alias("field"), F.col(f"mn{i}").alias("min_value"),

@@ -52,8 +52,7 @@ def run_quality_check(spark: SparkSession, geo_path: str, report_dir: str,
     if limit is None:
         geo = spark.read.parquet(geo_path)
     else:
-        geo = (files.with_file_position(spark, geo_path, below_index=limit)
-               .filter(F.col("row_number") <= limit).drop("row_number"))
+        geo = files.with_file_position(spark, geo_path, first=limit).drop("row_number")
     metrics = Q.quality_metrics(geo)
     score = Q.score_from_metrics(metrics)
     path = f"{report_dir.rstrip('/')}/quality_report_{run_time.strftime('%Y%m%d_%H%M%S')}"

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cabflow.functions.labels import payment_label
-from cabflow.functions.money import exact_mean, exact_sum, pct_half_up
+from cabflow.functions.money import exact_mean, exact_sum, mean_half_up, pct_half_up
 from cabflow.functions.timefn import (epoch_seconds_text, hour_start, iso_text, minute_start, month_start,
                                       truncate)
 from cabflow.operators.messages import message_trip_id
@@ -103,3 +103,17 @@ def test_buckets_ignore_session_time_zone(spark):
         assert r["h"] == dt.datetime(2024, 3, 10, 2, 0) and r["hr"] == 2 and r["d"] == dt.date(2024, 3, 10)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.decimals(-1000, 1000, places=2)), max_size=12))
+def test_mean_rounds_exact_halves_up(spark, values):
+    df = spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double")
+    known = [Fraction(v) for v in values if v is not None]
+    want = float(Fraction((sum(known) / len(known) * 200 + 1) // 2, 100)) if known else None
+    assert df.select(mean_half_up("x")).first()[0] == want
+
+
+def test_mean_of_a_half_cent(spark):
+    df = spark.createDataFrame([(1.0,), (1.01,)], "x double")
+    assert df.select(mean_half_up("x")).first()[0] == 1.01

@@ -124,10 +124,11 @@ def test_only_one_complete_object_is_accepted(spark):
     cases = {b'{"trip_id":"a"} garbage': "not json", b'{"trip_id":"a"} "b"}': "not json", b'{"vendor_id":1}{"vendor_id":2}': "not json",
              b'{"vendor_id":1},{"vendor_id":2}': "not json", b"{'trip_id':'a'}": "not json", b'{"fare_amount": Infinity}': "bad field type",
              b'{"vendor_id": 3e12}': "bad field type", b'{"pickup_datetime":"2024"}': "bad time",
-             b'{"extra": {"a": {}}, "trip_id": "a}{", "fare_amount": NaN} ': None}
+             b'{"extra": {"a": {}}, "trip_id": "a}{", "fare_amount": NaN} ': None,
+             b'{"vendor_id": 2, "x": {"fare_amount": "5"}, "tip_amount": NaN}': None, b'{"fare_amount": "NaN", "tip_amount": NaN}': "bad field type"}
     records = spark.createDataFrame([(i, 0, v) for i, v in enumerate(cases)], "offset long, partition int, value binary")
     assert [r["reject_reason"] for r in M.decode_messages(records).orderBy("offset").collect()] == list(cases.values())
-    assert M.conform_typed(M.accepted_messages(records)).count() == 1
+    assert M.conform_typed(M.accepted_messages(records)).count() == 2
 
 
 def test_decode_edge_cases(spark):
