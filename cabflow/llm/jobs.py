@@ -17,6 +17,8 @@ from cabflow.llm.sharding import shard_by_size
 from cabflow.llm.shingle_join import similar_documents
 from cabflow.llm.substring_dedup import remove_repeated_strings
 from cabflow.llm.vector_search import nearest_vectors
+from cabflow.llm.whitening import whiten
+from cabflow.llm.word_model import score_texts
 from cabflow.sources.tables import read_table
 
 SHARDS = 8
@@ -99,3 +101,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that stand in documents, word for word or edited."""
     return find_contamination(documents(spark, folder), read_table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings' coordinates along their four main components, with equal variance in each.
+
+    ``deviation`` is null where it doesn't fit a long.
+    """
+    return whiten(read_table(spark, folder, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is, by single words and by word pairs learned from nine tenths of them."""
+    held_out = F.coalesce(_fold("doc_id", 10) == 0, F.lit(False))
+    return score_texts(documents(spark, folder), ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
