@@ -26,7 +26,6 @@ from cabflow.llm.text_arrays import BASE, mix, slabs, text_bytes, words
 ORDER = 2
 PRIORS = (100.0, 3.0, 3.0)  # weight of the shorter context, for two words, three words, four words
 BLOCK_BYTES = 16 << 20  # of text in a block, on average
-BLOCKS_PER_RANGE = 4
 SLAB_BYTES = 1 << 22
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 COUNTED, SCORED = ("n_tokens", "n_known", "train_tokens"), ("base_score", "score")
@@ -105,9 +104,8 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
     source = docs.select(F.col(id).alias("id"), F.col(text).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
-    ranges = -(-blocks // BLOCKS_PER_RANGE)
     dealt = source.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
-    borders = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+    borders = np.array([(k << 64) // blocks for k in range(1, blocks)], np.uint64)
 
     def prepare(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Distinct keys of a block in order, where each token's keys stand among them, text lengths and learned tokens."""
@@ -120,6 +118,7 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
         distinct, places, _, learned = prepare(table)
         seen = np.bincount(places[:-1][np.tile(learned, order)], minlength=len(distinct))
         seen[places[-1]] = int(np.sum(table["learn"].to_numpy()))
+        seen = seen.astype(np.int32)
         cuts = [0, *np.searchsorted(distinct, borders), len(distinct)]
         parts = [(k, distinct[a:b].tobytes(), seen[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
         block = table["block"][0].as_py()
@@ -128,7 +127,7 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
 
     def add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
         keys = [np.frombuffer(k.as_buffer(), np.uint64) for k in table["keys"]]
-        seen = [np.frombuffer(s.as_buffer(), np.int64) for s in table["seen"]]
+        seen = [np.frombuffer(s.as_buffer(), np.int32) for s in table["seen"]]
         distinct, places = np.unique(np.concatenate(keys), return_inverse=True)
         total = np.zeros(len(distinct), np.int64)
         np.add.at(total, places, np.concatenate(seen))
