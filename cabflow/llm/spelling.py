@@ -17,8 +17,9 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from cabflow.llm.tables import saved
 LETTERS = re.compile("[a-zÀ-ÿ]+")
 MIN_LETTERS = 5
 MIN_COUNT = 3
-HELD_WORDS = 200_000  # distinct words that a task counts before it passes them on
+HELD_WORDS = 100_000  # distinct words that a task counts before it passes them on
 STRETCH = 200_000  # words in a stretch, on average
 
 
@@ -121,6 +122,39 @@ def number_nodes(words: DataFrame, key: str, stretch: int = STRETCH) -> DataFram
     return dealt.repartition("stretch").sortWithinPartitions("stretch", "key").mapInArrow(run, "word string, n long, id long, nodes array<long>, fresh array<boolean>")
 
 
+def compare_within_pairs(start: np.ndarray, end: np.ndarray, word: np.ndarray, n: np.ndarray, skipped: np.ndarray) -> list[np.ndarray]:
+    """Word, number of near words, and count and word of the best one, for rows sorted by pair.
+
+    ``skipped`` is -1 for the word that a pair spells as it is, 1 if a letter is left
+    out that differs from the one before, else 0.  A word can have several rows.
+    """
+    group = np.cumsum(np.append(False, (start[1:] != start[:-1]) | (end[1:] != end[:-1])))
+    rows = np.flatnonzero(np.bincount(group)[group] > 1)
+    rows = rows[np.lexsort((word[rows], -n[rows], group[rows]))]  # the best of each group first
+    group, word, n, skipped = group[rows], word[rows], n[rows], skipped[rows]
+    found = []
+
+    def add(members: np.ndarray, near: np.ndarray, best: np.ndarray) -> None:
+        found.append(np.stack([word[members], near, n[best], word[best]]))
+
+    # words without one letter each differ from one another in that letter
+    short = np.flatnonzero(skipped >= 0)
+    _, first, place, size = np.unique(group[short], return_index=True, return_inverse=True, return_counts=True)
+    others = size[place] > 1
+    leader = first[place[others]]
+    add(short[others], size[place[others]] - 1, short[leader + (leader == np.flatnonzero(others))])
+    # and from the whole word that they spell then
+    whole, fresh = np.flatnonzero(skipped < 0), np.flatnonzero(skipped == 1)
+    longer, first, size = np.unique(group[fresh], return_index=True, return_counts=True)
+    _, a, b = np.intersect1d(group[whole], longer, assume_unique=True, return_indices=True)
+    add(whole[a], size[b], fresh[first[b]])
+    shorter = np.full(int(group.max(initial=0)) + 1, -1)
+    shorter[group[whole]] = whole
+    member = fresh[shorter[group[fresh]] >= 0]
+    add(member, np.ones(len(member), np.int64), shorter[group[member]])
+    return list(np.concatenate(found, axis=1))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``id``, ``n_near`` (words that differ from it by one letter) and ``best`` (count and id, negated, of the most frequent one).
 
@@ -130,17 +164,23 @@ def near_words(words: DataFrame) -> DataFrame:
     """
     cuts = words.select("id", "n", "starts", "ends", F.expr("slice(ends, 2, size(ends))").alias("rests"), "fresh").select(
         "id", "n", F.inline(F.arrays_zip("starts", "ends", "rests", "fresh")))
-    pairs = cuts.select("id", "n", F.inline(F.array(
-        F.struct(F.col("starts").alias("start"), F.col("ends").alias("end"), F.lit(None).cast("boolean").alias("fresh")),  # the word as it is
-        F.struct(F.col("starts").alias("start"), F.col("rests").alias("end"), "fresh")))).where("end IS NOT NULL")  # without one letter
-    groups = pairs.groupBy("start", "end").agg(F.collect_list(F.struct("n", "id", "fresh")).alias("members")).where("size(members) > 1")
-
-    def near(a, b):
-        return (a["id"] != b["id"]) & F.coalesce(F.when(a["fresh"].isNull() | b["fresh"].isNull(), F.coalesce(a["fresh"], b["fresh"])), F.lit(True))
+    pairs = cuts.select(F.inline(F.array(F.struct(F.col("starts").alias("start"), F.col("ends").alias("end"), "id", "n", F.lit(-1).alias("skipped")),
+                                         F.struct(F.col("starts").alias("start"), F.col("rests").alias("end"), "id", "n", F.col("fresh").cast("int").alias("skipped"))))).where("end IS NOT NULL")
 
-    others = groups.select(F.explode("members").alias("m"), "members").select("m.id", F.filter("members", lambda x: near(x, F.col("m"))).alias("others"))
-    best = F.array_max(F.transform("others", lambda x: F.struct(x["n"].alias("n"), (-x["id"]).alias("id"))))
-    return others.where("size(others) > 0").groupBy("id").agg(F.sum(F.size("others")).alias("n_near"), F.max(best).alias("best"))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(0, np.int64)] * 5
+        for batch in chain(batches, [None]):
+            if batch is None:
+                ready = held
+            else:
+                rows = [np.append(h, c.to_numpy()) for h, c in zip(held, batch.columns)]
+                same = (rows[0] == rows[0][-1:]) & (rows[1] == rows[1][-1:])  # the last pair may go on in the next batch
+                held, ready = [r[same] for r in rows], [r[~same] for r in rows]
+            if len(ready[0]):
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in compare_within_pairs(*ready)], names=["id", "near", "best_n", "best_id"])
+
+    return (pairs.repartition("start", "end").sortWithinPartitions("start", "end").mapInArrow(run, "id long, near long, best_n long, best_id long")
+            .groupBy("id").agg(F.sum("near").alias("n_near"), F.max(F.struct(F.col("best_n").alias("n"), (-F.col("best_id")).alias("id"))).alias("best")))
 
 
 def last_forms(links: DataFrame) -> DataFrame:

@@ -25,8 +25,9 @@ from cabflow.llm.text_arrays import BASE, mix, slabs, text_bytes, words
 
 ORDER = 2
 PRIORS = (100.0, 3.0, 3.0)  # weight of the shorter context, for two words, three words, four words
-BLOCK_BYTES = 16 << 20  # of text in a block, on average
+BLOCK_BYTES = 12 << 20  # of text in a block, on average
 SLAB_BYTES = 1 << 22
+SLAB_TOKENS = 1 << 18
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 COUNTED, SCORED = ("n_tokens", "n_known", "train_tokens"), ("base_score", "score")
 KIND = np.uint64(7)  # the low bits of a key hold the length of its n-gram, 0 for the start mark
@@ -150,11 +151,15 @@ def score_texts(docs: DataFrame, learn: Column, id: str = "doc_id", text: str =
         sums = answers["tokens"].drop_null()[0].as_py(), answers["distinct"].drop_null()[0].as_py()
         total = np.concatenate([np.frombuffer(c.as_buffer(), np.int64) for c in answers["counts"] if c.is_valid])
         total[distinct == 0] = 0
-        counts = total[places[:-1]].reshape(order, -1)
-        single, whole = walk(counts, lengths, int(total[places[-1]]), *sums, priors)
-        begins = np.cumsum(lengths) - lengths
-        return pa.table({"id": texts["id"], "n_tokens": lengths, "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), begins),
-                         "train_tokens": np.full(len(lengths), sums[0]), "base_score": np.add.reduceat(single, begins), "score": np.add.reduceat(whole, begins)})
+        starts, places = int(total[places[-1]]), places[:-1].reshape(order, -1)
+        ends = np.append(0, np.cumsum(lengths))
+        known, base, whole = np.zeros(len(lengths), np.int64), np.zeros(len(lengths)), np.zeros(len(lengths))
+        for a, b in slabs(ends, SLAB_TOKENS):
+            counts, begins = total[places[:, ends[a]:ends[b]]], ends[a:b] - ends[a]
+            single, walked = walk(counts, lengths[a:b], starts, *sums, priors)
+            known[a:b] = np.add.reduceat((counts[0] > 0).astype(np.int64), begins)
+            base[a:b], whole[a:b] = np.add.reduceat(single, begins), np.add.reduceat(walked, begins)
+        return pa.table({"id": texts["id"], "n_tokens": lengths, "n_known": known, "train_tokens": np.full(len(lengths), sums[0]), "base_score": base, "score": whole})
 
     asked = dealt.groupBy("block").applyInArrow(ask, "range int, block int, keys binary, seen binary")
     answers = asked.groupBy("range").applyInArrow(answer, "block int, range int, counts binary")
