@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators import demand as D
+from cabflow.operators import sequences
 from cabflow.operators.cleaning import loaded_trips
 from cabflow.sources import tables
 
@@ -44,3 +45,37 @@ def zone_demand_forecast(spark: SparkSession, folder: str, train_start: dt.date
                          cutoff: dt.date = dt.date(2024, 3, 25), days: int = 7) -> DataFrame:
     """Expected and actual pickups per zone and hour of the week after ``cutoff``."""
     return D.zone_demand_forecast(loaded_trips(tables.trip_records(spark, folder)), tables.taxi_zones(spark, folder), train_start, cutoff, days)
+
+
+def pickup_bursts(spark: SparkSession, folder: str, pause: dt.timedelta = dt.timedelta(minutes=10)) -> DataFrame:
+    """Spells in which a zone's pickups follow each other with less than ``pause`` between them."""
+    return sequences.pickup_bursts(loaded_trips(tables.trip_records(spark, folder)), int(pause.total_seconds()))
+
+
+LOADED_PICKUP_BURSTS_SQL = """
+WITH p AS (
+  SELECT CAST(PULocationID AS INTEGER) AS location_id, tpep_pickup_datetime AS t,
+         CASE WHEN t - lag(t) OVER (PARTITION BY PULocationID ORDER BY t) < INTERVAL 10 MINUTE THEN 0 ELSE 1 END AS new
+  FROM trip_records
+  WHERE total_amount > 0 AND trip_distance > 0 AND fare_amount > 0 AND PULocationID IS NOT NULL AND tpep_pickup_datetime IS NOT NULL),
+b AS (SELECT *, sum(new) OVER (PARTITION BY location_id ORDER BY t ROWS UNBOUNDED PRECEDING) AS burst FROM p)
+SELECT location_id, min(t) AS first_pickup, max(t) AS last_pickup, count(*) AS pickups FROM b GROUP BY location_id, burst
+"""
+
+
+def last_fare_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each trip's fare next to that of the last trip that had ended on its route."""
+    return sequences.last_fare_quotes(loaded_trips(tables.trip_records(spark, folder)))
+
+
+LOADED_LAST_FARE_QUOTES_SQL = """
+WITH t AS (
+  SELECT CAST(PULocationID AS INTEGER) AS pickup_location_id, CAST(DOLocationID AS INTEGER) AS dropoff_location_id,
+         tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime, fare_amount
+  FROM trip_records
+  WHERE total_amount > 0 AND trip_distance > 0 AND fare_amount > 0 AND tpep_dropoff_datetime > tpep_pickup_datetime
+    AND PULocationID IS NOT NULL AND DOLocationID IS NOT NULL),
+e AS (SELECT pickup_location_id AS a, dropoff_location_id AS b, dropoff_datetime AS ended, max(fare_amount) AS fare FROM t GROUP BY 1, 2, 3)
+SELECT t.*, e.fare AS quoted_fare, e.ended AS quote_time
+FROM t ASOF LEFT JOIN e ON t.pickup_location_id = e.a AND t.dropoff_location_id = e.b AND t.pickup_datetime >= e.ended
+"""

@@ -8,6 +8,7 @@ processing-time trigger against the live topic.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from cabflow.config import run_folder
 from cabflow.operators import messages as M
 from cabflow.operators.rollups import MINUTE_DIMENSIONS
 from cabflow.sources import tables
-from cabflow.streaming import ingest, live, sinks, watermarked
+from cabflow.streaming import ingest, live, once, sinks, watermarked
 from cabflow.streaming.sources import parquet_stream
 
 log = logging.getLogger(__name__)
@@ -37,6 +38,14 @@ def ingest_trip_stream(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/landed")
 
 
+def ingest_trips_once(spark: SparkSession, folder: str, window: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Land every accepted message of the topic once, however often it was delivered; return the landed table."""
+    out = run_folder(spark, "ingest_trips_once")
+    messages = once.first_deliveries(_topic_stream(spark, folder), window)
+    sinks.drain(sinks.append_files(ingest.landed_rows(messages), f"{out}/landed", f"{out}/checkpoint", sinks.trigger_options()))
+    return spark.read.parquet(f"{out}/landed")
+
+
 def ingest_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Messages read, accepted and rejected by one ingest run, with its duration and rate."""
     out = run_folder(spark, "ingest_stream_metrics")
