@@ -1,8 +1,8 @@
 """Small labelled pages, written to train the main-text model.
 
 ``data-main="1"`` marks an element, with all that it holds, as main text and
-``data-main="0"`` takes a part of it out again.  Words stand for running text
-of their number: ``{40}`` becomes forty words.
+``data-main="0"`` takes a part of it out again; a page without marks is main text
+as a whole.  Words stand for running text of their number: ``{40}`` becomes forty words.
 """
 
 LABELLED_PAGES = (
@@ -39,4 +39,26 @@ LABELLED_PAGES = (
     """<body><div class="page container"><div class="header"><p>{4}</p></div><div class="entry content" data-main="1"><h2>{5}</h2><p>{20}</p><p>{35}</p><p>{12}</p><h3>{3}</h3><p>{25}</p></div>
     <div class="comment list"><p>{12}</p><p>{20}</p></div></div><div class="footer"><p>{6}</p></div></body>""",
     """<body><div class="wrap"><div class="article body content" data-main="1"><p>{40}</p><p>{15}</p><p>{22}</p><p>{9}</p></div><div class="ads"><p>{9}</p></div></div></body>""",
+    # pages without named parts
+    """<body data-main="1"><p>{60}</p><p>{55}</p></body>""",
+    """<body data-main="1"><h1>{5}</h1><p>{40}</p><p>{15}</p><p>{60}</p></body>""",
+    """<body data-main="1"><h2>{5}</h2><div>{70}</div><div>{40}</div></body>""",
+    """<body><div data-main="1"><div><p>{60}</p><p>{60}</p></div></div></body>""",
+    """<body><div data-main="1"><h1>{6}</h1><div><p>{30}</p><p>{50}</p><p>{20}</p></div></div></body>""",
+    """<body><nav><a>{1}</a> <a>{1}</a></nav><div data-main="1"><p>{60}</p><p>{50}</p></div><footer>{9}</footer></body>""",
+    """<body><div><a>{1}</a> <a>{1}</a> <a>{2}</a></div><div data-main="1"><h1>{7}</h1><p>{45}</p><p>{35}</p></div><div><a>{1}</a> <a>{2}</a></div></body>""",
+    """<body><table><tr><td><a>{1}</a> <a>{1}</a></td></tr><tr data-main="1"><td><p>{60}</p><p>{50}</p></td></tr></table></body>""",
+    """<body><table><tr><td><a>{1}</a><br><a>{1}</a></td><td data-main="1">{80}</td></tr></table></body>""",
+    """<p data-main="1">{60}</p><p data-main="1">{40}</p>""",
+    """<div><a>{1}</a> <a>{1}</a></div><h1 data-main="1">{6}</h1><p data-main="1">{60}</p><p data-main="1">{12}</p><div class="comments"><p>{40}</p></div>""",
+    """<body data-main="1"><h1>{4}</h1><p>{70}</p><div class="comments" data-main="0"><p>{40}</p><p>{12}</p></div></body>""",
+    """{60}""",
+    """{90}""",
+    """{40}""",
+    """{30}<p>{60}</p>""",
+    # long texts of others
+    """<body data-main="1"><h1>{5}</h1><p>{50}</p><div class="comments" data-main="0"><div class="comment"><p>{40}</p><p>{30}</p></div><div class="comment"><p>{50}</p></div>
+    <div class="comment"><p>{35}</p><p>{60}</p></div></div></body>""",
+    """<body><div class="notice"><p>{40}</p><p>{30}</p></div><div class="ad"><p>{45}</p></div><div data-main="1"><p>{60}</p><p>{40}</p></div><div class="sidebar"><p>{40}</p><p>{35}</p></div>
+    <div class="comments"><p>{40}</p><p>{45}</p><p>{30}</p></div><footer><p>{40}</p><p>{30}</p></footer></body>""",
 )

@@ -1,8 +1,8 @@
 """Main text of HTML pages by a tree-structured graphical model.
 
 Every block element of a page is a node that is main text or not.  A node's own
-evidence is its tag, the words of its class, id and role, and how much of its
-text is links; a potential ties each node to its parent.  Sum-product messages
+evidence is its tag, the words of its class, id and role and of its parent's, how
+much of its text is links and whether it holds a long text; a potential ties each node to its parent.  Sum-product messages
 go up the tree and down again, which gives every node's exact marginal.  All
 potentials are learned by counting over labelled pages.
 
@@ -25,16 +25,20 @@ from pyspark.sql import types as T
 
 from cabflow.llm.labelled_pages import LABELLED_PAGES
 
-HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg|math|button"
+HIDDEN = "script|style|title|noscript|template|textarea|select|iframe|object|svg|math"
+BLOCKS = "p|div|h[1-6]|ul|ol|li|table|tr|td|section|article|main|nav|aside|header|footer|form|body"
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark meter output q s samp small span strike strong "
                    "sub sup time tt u var wbr br input".split())
 CLOSES_ITSELF = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+LONG = 150  # characters of an element outside its block elements, as running text has
 HOLDS = frozenset("ul ol dl table tbody thead tfoot".split())
 
+_ATTRIBUTES = r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<(?P<hidden>{HIDDEN})\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=hidden)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*>", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)\b{_ATTRIBUTES}(?<=/)>|<button\b{_ATTRIBUTES}>.*?(?:</button\s*>|(?=</?(?:{BLOCKS})\b)|\Z)"
+    rf"|<(?P<hidden>{HIDDEN})\b{_ATTRIBUTES}>.*?(?:</(?P=hidden)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][\w:-]*)(?P<attributes>{_ATTRIBUTES})>|<[/!?a-z][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _MARK = re.compile(r"data-main=\"([01])\"")
@@ -48,6 +52,12 @@ class Page:
         self.chars, self.link_chars = [0], [0]
         self.blocks: list[tuple[int, list[str]]] = []
         stack, links, text, position = [(0, "html")], 0, [], 0
+        opened: Counter[str] = Counter()  # elements on the stack by tag, so that a stray end tag costs no search
+
+        def close(depth: int) -> None:
+            opened.subtract(t for _, t in stack[depth:])
+            del stack[depth:]
+
         for token in _TOKEN.finditer(source):
             if token.start() > position:
                 self._add(stack[-1][0], source[position:token.start()], text, links)
@@ -64,17 +74,15 @@ class Page:
                 continue
             text, links = [], 0
             if token["end"]:
-                for depth in range(len(stack) - 1, 0, -1):
-                    if stack[depth][1] == tag:
-                        del stack[depth:]
-                        break
+                if opened[tag]:
+                    close(next(depth for depth in range(len(stack) - 1, 0, -1) if stack[depth][1] == tag))
                 continue
             if stack[-1][1] == "p":
-                stack.pop()
-            if tag in CLOSES_ITSELF:
+                close(len(stack) - 1)
+            if any(opened[t] for t in CLOSES_ITSELF.get(tag, ())):
                 for depth in range(len(stack) - 1, 0, -1):
                     if stack[depth][1] in CLOSES_ITSELF[tag]:
-                        del stack[depth:]
+                        close(depth)
                         break
                     if stack[depth][1] in HOLDS:
                         break
@@ -85,6 +93,7 @@ class Page:
                 self.chars.append(0)
                 self.link_chars.append(0)
                 stack.append((len(self.tags) - 1, tag))
+                opened[tag] += 1
         if position < len(source):
             self._add(stack[-1][0], source[position:], text, links)
 
@@ -102,8 +111,9 @@ class Page:
         for node in range(len(chars) - 1, 0, -1):
             chars[self.parents[node]] += chars[node]
             link_chars[self.parents[node]] += link_chars[node]
-        return [(f"tag {tag}", *_names(attributes), "links" if 2 * links > size else "few links" if size else "no text")
-                for tag, attributes, size, links in zip(self.tags, self.attributes, chars, link_chars)]
+        return [(f"tag {tag}", *_names(attributes), *(f"under {name}" for name in _names(self.attributes[parent])), "links" if 2 * links > size else "few links" if size else "no text",
+                 "long text" if own >= LONG else "short text" if own else "no own text")
+                for tag, attributes, parent, size, links, own in zip(self.tags, self.attributes, [0, *self.parents[1:]], chars, link_chars, self.chars)]
 
 
 _seen_names: dict[str, tuple[str, ...]] = {}
@@ -125,7 +135,7 @@ class TreeModel:
         counts, pairs, totals = (Counter(), Counter()), Counter(), [0, 0]
         for source in pages:
             page = Page(re.sub(r"\{(\d+)\}", lambda m: " ".join(["words"] * int(m[1])), source))
-            labels = [0]
+            labels = [int("data-main" not in source)]
             for node in range(1, len(page.tags)):
                 mark = _MARK.search(page.attributes[node])
                 labels.append(int(mark[1]) if mark else labels[page.parents[node]])

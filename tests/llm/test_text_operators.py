@@ -62,6 +62,29 @@ def test_main_text(spark):
     assert extract_main_text(pages.limit(0)).count() == 0
 
 
+WORDS = " ".join(["word"] * 60)
+TEXT = f"<p>{WORDS}</p>"
+LAYOUTS = {  # made-up pages, each with the number of its paragraphs that are main text
+    f"<body>{TEXT}</body>": 1,
+    f"{TEXT}{TEXT}": 2,
+    WORDS: 1,
+    f"<body><div><div>{TEXT}{TEXT}</div></div></body>": 2,
+    f"<nav><a>one</a> <a>two</a></nav><div>{TEXT}{TEXT}</div><footer>the end</footer>": 2,
+    f"<table><tr><td><a>one</a></td><td>{TEXT}{TEXT}</td></tr></table>": 2,
+    f"<article>{TEXT}<svg class='i'/>{TEXT}<button>press{TEXT}</article>": 3,
+    f"<body>{TEXT}<div class=comments>{TEXT}{TEXT}</div></body>": 1,
+    "<body>" + TEXT * 20_000 + "</body>": 20_000,
+    "<div>" * 20_000 + TEXT + "</b></section></li>" * 20_000: 1,
+}
+
+
+def test_main_text_of_pages_without_named_parts(spark):
+    pages = spark.createDataFrame([(k, "u", page) for k, page in enumerate(LAYOUTS)] * 2, "page_id int, url string, html string")
+    found = sorted((r["page_id"], r["text"].count("\n\n") + 1, r["text"].strip("\n").split(" ")[0]) for r in extract_main_text(pages).collect())
+    assert found == sorted((k, n, "word") for k, n in enumerate(LAYOUTS.values()) for _ in range(2))
+
+
+
 def test_languages_of_held_out_documents(spark, sf_dir):
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     dictionaries = learn_dictionaries(docs.where("doc_id % 3 != 1"))
