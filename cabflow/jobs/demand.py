@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators import demand as D
-from cabflow.operators import sequences
+from cabflow.operators import sequences, zone_patterns
 from cabflow.operators.cleaning import loaded_trips
 from cabflow.sources import tables
 
@@ -79,3 +79,8 @@ e AS (SELECT pickup_location_id AS a, dropoff_location_id AS b, dropoff_datetime
 SELECT t.*, e.fare AS quoted_fare, e.ended AS quote_time
 FROM t ASOF LEFT JOIN e ON t.pickup_location_id = e.a AND t.dropoff_location_id = e.b AND t.pickup_datetime >= e.ended
 """
+
+
+def zone_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of zones that trade many trips with each other."""
+    return zone_patterns.zone_groups(loaded_trips(tables.trip_records(spark, folder)))

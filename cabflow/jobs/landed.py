@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.config import run_folder
 from cabflow.operators import landed as L
-from cabflow.operators import rollups, zones
+from cabflow.operators import rollups, summaries, zones
 from cabflow.operators.cleaning import loaded_trips
 from cabflow.plans import storage
 from cabflow.sources import tables
@@ -190,3 +192,12 @@ SELECT trip_id, vendor_id, pickup_datetime, dropoff_datetime, passenger_count, t
        MIN(ingestion_time) AS ingestion_time, COUNT(*) AS deliveries
 FROM landed_trips GROUP BY ALL
 """
+
+
+PERIODS = [(dt.date(2024, 1, 1), dt.date(2024, 1, 31)), (dt.date(2024, 2, 1), dt.date(2024, 2, 29)),
+           (dt.date(2024, 3, 1), dt.date(2024, 3, 31)), (dt.date(2024, 1, 15), dt.date(2024, 3, 10))]
+
+
+def any_period_report(spark: SparkSession, folder: str, periods: list[tuple[dt.date, dt.date]] = PERIODS) -> DataFrame:
+    """Trips, median and high totals and distinct routes per period and borough, from stored daily summaries."""
+    return summaries.period_report(_stored(spark, "daily_summaries", summaries.daily_summaries(_landed(spark, folder)), None), periods)

@@ -12,12 +12,13 @@ import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.config import run_folder
 from cabflow.operators import messages as M
 from cabflow.operators.rollups import MINUTE_DIMENSIONS
 from cabflow.sources import tables
-from cabflow.streaming import ingest, live, once, sinks, watermarked
+from cabflow.streaming import ingest, live, once, silence, sinks, watermarked
 from cabflow.streaming.sources import parquet_stream
 
 log = logging.getLogger(__name__)
@@ -46,6 +47,15 @@ def ingest_trips_once(spark: SparkSession, folder: str, window: dt.timedelta = d
     return spark.read.parquet(f"{out}/landed")
 
 
+def silent_vendors(spark: SparkSession, folder: str, limit: dt.timedelta = dt.timedelta(hours=1)) -> DataFrame:
+    """Silences of vendors on the topic longer than ``limit``, with the message that ended each."""
+    out = run_folder(spark, "silent_vendors")
+    kept = {"spells": silence.sending_spells(_topic_stream(spark, folder), limit), "latest": _topic_stream(spark, folder).agg(F.max("timestamp").alias("timestamp"))}
+    sinks.drain(*[live.keep_complete(rows, f"{out}/{name}", f"{out}/checkpoint-{name}") for name, rows in kept.items()])
+    spells, latest = (spark.read.schema(rows.schema).parquet(f"{out}/{name}") for name, rows in kept.items())
+    return silence.silences(spells, latest, limit)
+
+
 def ingest_stream_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Messages read, accepted and rejected by one ingest run, with its duration and rate."""
     out = run_folder(spark, "ingest_stream_metrics")
