@@ -27,8 +27,9 @@ _NO_LETTERS = re.compile(r"[\W\d_]+")
 
 
 def letters_only(text: str | None) -> bytes:
-    """Lower-case words, single-spaced, without digits and signs."""
-    return _NO_LETTERS.sub(" ", text.lower()).strip().encode() if text else b""
+    """Lower-case words, single-spaced, without digits and signs; nothing if there is no letter (``½`` and ``²`` are none)."""
+    words = _NO_LETTERS.sub(" ", (text or "").lower()).strip()
+    return words.encode() if any(map(str.isalpha, words)) else b""
 
 
 def learn_dictionaries(docs: DataFrame, text: str = "text", lang: str = "lang", order: str | Column = "doc_id",

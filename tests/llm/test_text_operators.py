@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabflow.llm.byte_bpe import WordCache, decode, encode, encode_texts, merge_pairs, read_ranks
 from cabflow.llm.jobs import RANKS_FILE
-from cabflow.llm.language_id import identify, learn_dictionaries
+from cabflow.llm.language_id import identify, learn_dictionaries, letters_only
 from cabflow.llm.main_text import extract_main_text
 from cabflow.llm.passage_quality import learn_quality, score_quality
 
@@ -101,3 +101,7 @@ def test_quality_of_held_out_documents(spark, sf_dir):
     assert scored.agg(F.avg(((F.col("score") >= 0.3) == (F.col("quality") == 1)).cast("int"))).first()[0] > 0.95
     odd = spark.createDataFrame([(1, None), (None, ""), (2, "a" * 100_000)], "doc_id long, text string")
     assert all(0 <= r["score"] <= 1 for r in score_quality(odd, model).collect())
+
+
+def test_numerals_are_no_letters():
+    assert [letters_only(t) for t in (None, "", "12 _ !", "½ ²", "①", "x²", "Über 3 Wörter")] == [b"", b"", b"", b"", b"", "x²".encode(), "über wörter".encode()]
