@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from cabflow.operators import demand as D
-from cabflow.operators import sequences, zone_patterns
+from cabflow.operators import durations, sequences, zone_patterns
 from cabflow.operators.cleaning import loaded_trips
 from cabflow.sources import tables
 
@@ -84,3 +84,9 @@ FROM t ASOF LEFT JOIN e ON t.pickup_location_id = e.a AND t.dropoff_location_id
 def zone_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of zones that trade many trips with each other."""
     return zone_patterns.zone_groups(loaded_trips(tables.trip_records(spark, folder)))
+
+
+def trip_time_prediction(spark: SparkSession, folder: str, train_start: dt.date = dt.date(2024, 1, 1),
+                         cutoff: dt.date = dt.date(2024, 3, 25), days: int = 7) -> DataFrame:
+    """How long each trip of the week after ``cutoff`` should take, learnt from trips that ended before."""
+    return durations.trip_time_prediction(loaded_trips(tables.trip_records(spark, folder)), train_start, cutoff, days)
