@@ -7,14 +7,17 @@ counts 1, a changed, missing or extra word -1.  The score is the best alignment'
 share of the item's length, so an exact copy has 1.0 and a copy with every tenth
 word changed 0.8.
 
-Items are taken in blocks of bounded size against all documents.  Items with
-fewer words than an n-gram and null texts on either side match nothing.
+Items are taken in blocks of bounded size against all documents.  An item with
+fewer words than an n-gram is its own seed: it is found where its words stand
+together.  Null texts on either side, and items without a word, match nothing.
+Repeated rows each get their matches; equal items count once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +28,7 @@ from pyspark.sql import types as T
 from cabflow.llm.text_arrays import slabs, text_bytes, word_grams, words
 
 GRAM = 3
+LEAST_WORDS = 3
 MIN_SCORE = 0.45
 BLOCK_BYTES = 8 << 20
 SLAB_BYTES = 1 << 22
@@ -32,17 +36,31 @@ ALIGNED_AT_ONCE = 1 << 20
 HITS_AT_ONCE = 1 << 20
 
 
+class Seeds(NamedTuple):
+    """Sorted n-grams, the item that each is from and its place there."""
+
+    grams: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+
 class Items:
-    """Words of a block of items and where each of their n-grams stands."""
+    """Words of a block of items and their seeds by number of words."""
 
     def __init__(self, ids: list[int], texts: list[str]):
         offsets, data = text_bytes(pa.array(texts, pa.string()))
         owner, _, _, self.words = words(offsets, data)
         self.ids = np.array(ids, np.int64)
         self.begins = np.searchsorted(owner, np.arange(len(ids) + 1))
-        first, grams = word_grams(owner, self.words, GRAM)
+        self.seeds = {n: self._seeds(owner, n) for n in range(1, GRAM + 1)}
+
+    def _seeds(self, owner: np.ndarray, n: int) -> Seeds:
+        first, grams = word_grams(owner, self.words, n)
+        if n < GRAM:  # only for items that have no longer ones
+            whole = np.diff(self.begins)[owner[first]] == n
+            first, grams = first[whole], grams[whole]
         order = np.argsort(grams, kind="stable")
-        self.grams, self.item, self.place = grams[order], owner[first[order]], (first - self.begins[owner[first]])[order]
+        return Seeds(grams[order], owner[first[order]], (first - self.begins[owner[first]])[order])
 
 
 def _hits(table: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -82,12 +100,16 @@ def _match(items: Items, offsets: np.ndarray, data: np.ndarray, min_score: float
     """Text index, item index, score, and the word number where the match ends, one row for each text and item."""
     owner, _, _, hashes = words(offsets, data)
     bounds = np.searchsorted(owner, np.arange(len(offsets)))
-    first, grams = word_grams(owner, hashes, GRAM)
-    hit, at = _hits(items.grams, grams)
-    many = np.searchsorted(items.grams, grams[hit], "right") - at
-    piece = np.cumsum(many) // HITS_AT_ONCE
-    cuts = np.searchsorted(piece, np.arange(piece[-1] + 2 if len(piece) else 1))
-    found = [_aligned(items, owner, bounds, hashes, first[hit[a:b]], at[a:b], many[a:b], min_score) for a, b in zip(cuts, cuts[1:])]
+    found = []
+    for n, seeds in items.seeds.items():
+        if not len(seeds.grams):
+            continue
+        first, grams = word_grams(owner, hashes, n)
+        hit, at = _hits(seeds.grams, grams)
+        many = np.searchsorted(seeds.grams, grams[hit], "right") - at
+        piece = np.cumsum(many) // HITS_AT_ONCE
+        cuts = np.searchsorted(piece, np.arange(piece[-1] + 2 if len(piece) else 1))
+        found += [_aligned(items, seeds, owner, bounds, hashes, first[hit[a:b]], at[a:b], many[a:b], min_score) for a, b in zip(cuts, cuts[1:])]
     if not found:
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(0), none
@@ -98,12 +120,12 @@ def _match(items: Items, offsets: np.ndarray, data: np.ndarray, min_score: float
     return text[order], item[order], score[order], end[order]
 
 
-def _aligned(items: Items, owner: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, hit: np.ndarray, at: np.ndarray, many: np.ndarray,
-             min_score: float) -> tuple[np.ndarray, ...]:
+def _aligned(items: Items, seeds: Seeds, owner: np.ndarray, bounds: np.ndarray, hashes: np.ndarray, hit: np.ndarray, at: np.ndarray,
+             many: np.ndarray, min_score: float) -> tuple[np.ndarray, ...]:
     """Good matches around the words ``hit``, where ``many`` seeds from ``at`` on begin."""
     at = np.repeat(at, many) + np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many)
     hit = np.repeat(hit, many)
-    item, start = items.item[at], hit - items.place[at]
+    item, start = seeds.item[at], hit - seeds.place[at]
     length = np.diff(items.begins)
     slack = length[item] // 4 + 2
     # hits on nearby diagonals lie in one window: twice the slack apart at most
@@ -153,7 +175,12 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id"
     return reduce(DataFrame.unionByName, [search(k) for k in range(blocks)])
 
 
-def remove_contaminated(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", **settings) -> DataFrame:
-    """``docs`` without those that hold an item; documents with a null id stay."""
-    found = find_contamination(docs, benchmark, id, **settings).select(F.col("doc_id").alias(id)).distinct()
-    return docs.join(found, id, "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", item_text: str = "text", least_words: int = LEAST_WORDS, **settings) -> DataFrame:
+    """``docs`` without the rows whose text holds an item of ``least_words`` words or more; shorter ones stand in ordinary text too.
+
+    Rows are told apart by their texts, so ids may be null or repeated.
+    """
+    telling = benchmark.where(F.regexp_count(item_text, F.lit(r"[^\x20\x09-\x0D]+")) >= least_words)
+    marked = docs.withColumn("_digest", F.md5(text))
+    found = find_contamination(marked, telling, "_digest", text, item_text=item_text, **settings).select(F.col("doc_id").alias("_digest")).distinct()
+    return marked.join(found, "_digest", "left_anti").select(*docs.columns)

@@ -33,9 +33,17 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; those without an id stay."""
+    """The document with the smallest id of each group of near-duplicates.
+
+    Documents without an id aren't compared with others.  Of rows with the same id (or none) and text one stays.
+    """
     copies = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    shared = saved(docs.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_shared")), "shared-ids")
+    if shared.isEmpty():
+        return kept
+    same = F.col("doc_id").eqNullSafe(F.col("_shared"))
+    return kept.join(shared, same, "left_anti").union(kept.join(shared, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -115,6 +115,13 @@ def test_edited_item_in_very_many_documents(spark):
         assert sorted(r["doc_id"] for r in find_contamination(docs, items).collect()) == list(range(copies))
 
 
+def test_short_benchmark_items(spark):
+    docs = spark.createDataFrame([(1, "the red kite rose"), (2, "red a kite"), (3, "kite"), (4, "Kite red"), (5, ""), (6, None)], "doc_id int, text string")
+    items = spark.createDataFrame([(1, "red kite"), (2, " kite "), (3, ""), (4, None)], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"], r["score"]) for r in find_contamination(docs, items).collect()}
+    assert found == {(1, 1, 1.0), (1, 2, 1.0), (2, 2, 1.0), (3, 2, 1.0), (4, 2, 1.0)}
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = [(k % 50 or None, "same" if k % 3 == 0 else f"t{k}", 1 + k % 17 if k % 11 else None) for k in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, shard string, size long")
