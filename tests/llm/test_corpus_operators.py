@@ -1,12 +1,15 @@
 """Operators that compare documents, against brute-force versions on made-up rows and small tables."""
 
+import random
 import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.llm import substring_dedup as passages
 from cabflow.llm.components import connected_components
 from cabflow.llm.decontamination import find_contamination
 from cabflow.llm.line_dedup import remove_repeated_lines
@@ -77,6 +80,21 @@ def test_repeated_strings_against_all_strings(spark, documents):
     assert remove_repeated_strings(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_texts_of_whole_copies_are_not_sent_to_be_compared():
+    rng = random.Random(4)
+    phrase = "a phrase of 20 bytes"
+    first, second = (phrase.join("".join(rng.choices("abcdefgh ", k=200)) for _ in range(20)) for _ in range(2))
+    blocks = [pa.table({"block": pa.array([k], pa.int32()), "_id": [k], "_version": [0], "_text": pa.chunked_array([[text]])}) for k, text in enumerate([first, second, first])]
+    bucket = pa.concat_tables([passages._candidates(b, 1) for b in blocks])
+    known = passages._repeated(bucket)
+    stretches = pa.concat_tables([passages._stretches(b, known.filter(pc.equal(known["block"], k)), 1) for k, b in enumerate(blocks)])
+    judged = passages._judged(stretches)
+    sent = pa.concat_tables([passages._suffixes(b, judged.filter(pc.equal(judged["block"], k)), 1) for k, b in enumerate(blocks)])
+    assert sum(map(len, sent["bytes"].to_pylist())) == 0
+    gone = [np.frombuffer(g, np.int32).tolist() for b, g in zip(sent["block"].to_pylist(), sent["gone"].to_pylist()) if g]
+    assert gone == [[0, 0, len(first)]]  # all of the third text
+
+
 def test_repeated_line_runs(spark):
     run = "\n".join(" ".join(f"{a}{k}" for k in range(20)) for a in "pqr")  # three lines of 20 words
     rows = [(1, f"first\n{run}\nlast", "x"), (2, f"other\n{run}\nlast", "x"), (3, run.split("\n")[0], "x"), (4, None, "x"), (None, run, "x"), (5, "", "x")]
