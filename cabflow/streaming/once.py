@@ -3,7 +3,9 @@
 Producers send a message again when they miss its confirmation, so one message
 can have several records with the same key and value.  State is kept for each
 message: when its deliveries began and when the last one was sent.  A message is
-forgotten some time after its last delivery, which bounds the state.
+forgotten some time after its last delivery, which bounds the state.  Messages
+share ``GROUPS`` groups by their hash, so that Python is called once for a group
+and not for each message.
 """
 
 from __future__ import annotations
@@ -12,12 +14,16 @@ import datetime as dt
 from collections.abc import Iterator
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 FIRST_DELIVERY = "partition int, offset bigint, value binary"
+GROUPS = 2048
+# a message's hash, when its first and last delivery were sent, and until when it is remembered
+KEPT = np.dtype([("message", "V32"), ("first", "<i8"), ("last", "<i8"), ("until", "<i8")])
 
 
 def first_deliveries(records: DataFrame, window: dt.timedelta = dt.timedelta(hours=1),
@@ -40,23 +46,31 @@ def first_deliveries(records: DataFrame, window: dt.timedelta = dt.timedelta(hou
         if state.hasTimedOut:
             state.remove()
             return
+        clock, until = state.getCurrentWatermarkMs(), state.getCurrentProcessingTimeMs() + keep
+        stored = np.frombuffer(state.get[0], KEPT) if state.exists else np.zeros(0, KEPT)
+        known = {bytes(message): (first, last, end) for message, first, last, end in stored[stored["until"] > clock].tolist()}
         rows = pd.concat(list(frames)).sort_values("sent")
-        first, last = state.get if state.exists else (None, None)
         new = []
-        for sent in rows["sent"]:
-            known = first is not None and first - width <= sent <= last + width
-            new.append(not known)
-            if known:
+        for message, sent in zip(map(bytes, rows["message"]), rows["sent"].tolist()):
+            if pd.isna(sent):  # without a time it can't be told from a new message
+                new.append(True)
+                continue
+            first, last, _ = known.get(message, (None, None, None))
+            again = first is not None and first - width <= sent <= last + width
+            new.append(not again)
+            if again:
                 first, last = min(first, sent), max(last, sent)
             elif last is None or sent > last:
                 first = last = sent
-        state.update((first, last))
-        state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + keep)
+            known[message] = first, last, until
+        state.update((np.array([(message, *times) for message, times in known.items()], KEPT).tobytes(),))
+        state.setTimeoutTimestamp(until)
         yield rows.loc[new, ["partition", "offset", "value"]]
 
     part = lambda c: F.coalesce(F.sha2(c, 256), F.lit(""))
-    return (records.select(F.sha2(F.concat("topic", part("key"), F.lit(" "), part("value")), 256).alias("message"),
+    message = F.unhex(F.sha2(F.concat("topic", part("key"), F.lit(" "), part("value")), 256))
+    return (records.select(message.alias("message"), F.pmod(F.xxhash64(message), F.lit(GROUPS)).alias("group"),
                            "partition", "offset", "value", F.unix_micros("timestamp").alias("sent"), F.current_timestamp().alias("taken"))
             .withWatermark("taken", "1 minute")  # the clock: records are never late for it, however old they are
-            .groupBy("message")
-            .applyInPandasWithState(pick, FIRST_DELIVERY, "first bigint, last bigint", "append", GroupStateTimeout.EventTimeTimeout))
+            .groupBy("group")
+            .applyInPandasWithState(pick, FIRST_DELIVERY, "messages binary", "append", GroupStateTimeout.EventTimeTimeout))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cabflow.jobs import demand, streams
 from cabflow.operators import sequences
 from cabflow.operators.refunds import settle_refunds
-from cabflow.streaming import sinks
+from cabflow.streaming import once, sinks
 from cabflow.streaming.once import first_deliveries
 from cabflow.streaming.sources import parquet_stream
 from tests.helpers import compare, duck
@@ -104,3 +104,17 @@ def test_ingest_keeps_one_delivery_of_each_message(spark, odd_dir):
     rows = [((r["topic"], r["key"] and bytes(r["key"])), r["value"] and bytes(r["value"]), (r["source_partition"], r["source_offset"]), r["timestamp"])
             for r in records.join(every.select("source_partition", "source_offset"), ["source_partition", "source_offset"]).collect()]
     assert landed.count() == len(list(plain_first_deliveries(rows, dt.timedelta(hours=1)))) < every.count()
+
+
+def test_messages_share_groups_of_state(spark, monkeypatch):
+    """One call to Python serves many messages; the messages are made up."""
+    monkeypatch.setattr(once, "GROUPS", 4)
+    folder = tempfile.mkdtemp(prefix="cabflow-groups-")
+    part = spark.range(200).select(F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(None).cast("binary").alias("key"),
+                                   F.encode((F.col("id") % 100).cast("string"), "UTF-8").alias("value"),
+                                   F.when(F.col("id") % 100 != 7, F.lit(NOON)).cast("timestamp").alias("timestamp"))
+    part.write.parquet(f"{folder}/topic")
+    query = sinks.append_files(once.first_deliveries(parquet_stream(spark, f"{folder}/topic")), f"{folder}/landed", f"{folder}/checkpoint", sinks.trigger_options())
+    sinks.drain(query)
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) <= 4
+    assert spark.read.parquet(f"{folder}/landed").count() == 101  # both records without a time stay
