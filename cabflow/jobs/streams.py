@@ -141,10 +141,14 @@ def watermarked_minute_rollup(spark: SparkSession, folder: str, lateness: str =
 
 def paced_replay_publish(spark: SparkSession, folder: str, files_per_batch: int = 1,
                          interval: str = "1 second") -> DataFrame:
-    """Replay trip files onto a topic stand-in: ``files_per_batch`` files every ``interval``."""
+    """Replay trip files onto a topic stand-in: ``files_per_batch`` files every ``interval``.
+
+    The rows of each batch are dealt to all cores: a file is often read by one
+    task, which alone would encode its messages too slowly to keep the pace.
+    """
     out = run_folder(spark, "paced_replay_publish")
     rows = parquet_stream(spark, tables.table_path(folder, tables.TRIP_RECORDS),
-                          max_files_per_trigger=files_per_batch)
+                          max_files_per_trigger=files_per_batch).repartition(spark.sparkContext.defaultParallelism)
     published = M.encode_messages(M.normalize_messages(rows, full=True, whole_seconds=True), keyed=True)
     query = sinks.append_files(published, f"{out}/topic", f"{out}/checkpoint",
                                sinks.trigger_options(available_now=False, every=interval))

@@ -109,3 +109,8 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, odd_dir):
     rejects = spark.read.parquet(f"{out}/rejects")
     assert landed.count() + rejects.count() == msgs.num_rows
     assert landed.select("source_partition", "source_offset").distinct().count() == landed.count()
+
+
+def test_replay_encodes_one_file_in_several_tasks(spark, small_dir):
+    sent = S.paced_replay_publish(spark, small_dir)
+    assert len(sent.inputFiles()) > 1
