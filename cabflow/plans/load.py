@@ -112,7 +112,7 @@ def load_mixed_months(spark: SparkSession, source: str, table: str, target: str)
     if not months:
         raise FileNotFoundError(f"no trip files under {source}")
     trips = with_pickup_month(reduce(DataFrame.unionByName, months))
-    storage.overwrite(trips, target, ["pickup_month"])
+    storage.overwrite(storage.dealt_evenly(trips, "pickup_month"), target, ["pickup_month"])
     storage.create_table(spark, table, TRIPS_SCHEMA, target, replace=True, partition_by=["pickup_month"])
     return spark.table(table)
 

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.sources.tables import path_exists
 
+STRETCH_ROWS = 1 << 18
+
 
 def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole table at ``path``."""
@@ -15,6 +18,18 @@ def overwrite(df: DataFrame, path: str, partition_by: list[str] | None = None) -
     writer.parquet(path)
 
 
+def dealt_evenly(df: DataFrame, by: str) -> DataFrame:
+    """The same rows with those of one ``by`` together, a large value over several tasks.
+
+    A write partitioned by ``by`` sorts the rows of each task, so this bounds its
+    memory.  What one task reads is dealt in stretches of rows, since Spark can't
+    split what a single task sends for one value.
+    """
+    stretch = "_stretch"
+    row = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)  # within its task
+    return df.withColumn(stretch, F.floor(row / STRETCH_ROWS)).hint("rebalance", by, stretch).drop(stretch)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` has rows for."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

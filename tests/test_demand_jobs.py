@@ -12,7 +12,7 @@ from cabflow.jobs import demand, plans
 from cabflow.operators.cleaning import loaded_trips
 from cabflow.operators.messages import decode_messages
 from cabflow.operators.quality import check_counts, checks_for
-from cabflow.plans import load, rollup_refresh
+from cabflow.plans import load, rollup_refresh, storage
 from cabflow.sources import files
 from cabflow.streaming import watermarked
 from tests.helpers import compare, duck
@@ -86,6 +86,23 @@ def test_months_of_differing_types_load_into_one_named_table(spark, odd_dir):
     spark.sql("DROP TABLE months_test")
 
 
+def test_a_month_read_by_one_task_is_written_by_several(spark, odd_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "STRETCH_ROWS", 100)
+    trips = spark.read.parquet(f"{odd_dir}/trip_records.parquet")
+    trips.coalesce(1).write.parquet(f"{tmp_path}/in")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # would put so few rows together again
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        loaded = load.load_mixed_months(spark, f"{tmp_path}/in", "even_months_test", f"{tmp_path}/out")
+    finally:
+        spark.conf.set(merging, before)
+    files = loaded.groupBy("pickup_month", F.input_file_name().alias("file")).count().groupBy("pickup_month").agg(F.count("*").alias("files"))
+    assert files.agg(F.max("files")).first()[0] > 1
+    assert loaded.count() == trips.count()
+    spark.sql("DROP TABLE even_months_test")
+
+
 def test_a_date_without_trips_loses_its_stored_rollups(spark, odd_dir):
     out, date = tempfile.mkdtemp(prefix="cabflow-dates-"), dt.date(2024, 1, 15)
     landed = spark.read.parquet(f"{odd_dir}/landed_trips.parquet")
