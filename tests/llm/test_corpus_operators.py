@@ -16,7 +16,7 @@ from cabflow.llm.line_dedup import remove_repeated_lines
 from cabflow.llm.sharding import shard_by_size
 from cabflow.llm.shingle_join import similar_documents
 from cabflow.llm.substring_dedup import LAST, LENGTH, remove_repeated_strings
-from cabflow.llm.vector_search import nearest_vectors
+from cabflow.llm.vector_search import _best, nearest_vectors
 
 DOCS = "doc_id long, text string, node string"
 
@@ -167,6 +167,15 @@ def test_nearest_vectors_against_all_pairs(spark):
     assert found["query_id"].nunique() == 75 and right / (75 * 20) >= 0.9
 
 
+def test_lists_return_only_what_can_be_among_the_nearest():
+    own = np.random.default_rng(4).normal(size=(200, 8))
+    table = lambda ids, rows, **more: pa.table({"id": ids, "vector": pa.FixedSizeListArray.from_arrays(pa.array(rows.ravel()), 8), **more})
+    scores = np.sort(own @ own[0])[::-1]
+    found = _best(table(np.arange(200), own), table([0, 1], own[[0, 0]], floor=[scores[2], -np.inf]), 8, 21)
+    assert found.filter(pc.equal(found["query"], 0))["score"].to_pylist() == pytest.approx(scores[:3])
+    assert found.filter(pc.equal(found["query"], 1))["score"].to_pylist() == pytest.approx(scores[:21])
+
+
 def test_nearest_vectors_in_very_many_lists(spark):
     points = np.random.default_rng(4).normal(size=(16_384, 64))
     points /= np.linalg.norm(points, axis=1)[:, None]
