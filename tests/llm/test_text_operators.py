@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.llm import byte_bpe
 from cabflow.llm.byte_bpe import WordCache, decode, encode, encode_texts, merge_pairs, read_ranks
 from cabflow.llm.jobs import RANKS_FILE
 from cabflow.llm.language_id import identify, learn_dictionaries, letters_only
@@ -105,3 +106,13 @@ def test_quality_of_held_out_documents(spark, sf_dir):
 
 def test_numerals_are_no_letters():
     assert [letters_only(t) for t in (None, "", "12 _ !", "½ ²", "①", "x²", "Über 3 Wörter")] == [b"", b"", b"", b"", b"", "x²".encode(), "über wörter".encode()]
+
+
+def test_a_full_word_cache_keeps_the_words_in_use(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHED_WORDS", 4)
+    cache = WordCache({bytes([b]): b for b in range(256)})
+    cache.learn(["ab", "cd", "ef"])
+    kept = cache["ab"]
+    cache.learn(["ab", "gh", "ij"])
+    assert set(cache) == {"ab", "gh", "ij"}
+    assert cache["ab"] is kept
