@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
+from cabflow.llm import shingle_join
 from cabflow.llm import substring_dedup as passages
 from cabflow.llm.components import connected_components
 from cabflow.llm.decontamination import find_contamination
@@ -57,6 +58,21 @@ def test_similar_documents_against_all_pairs(spark, documents):
     assert similar_documents(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_similar_documents_compare_few_pairs(spark, monkeypatch):
+    compared = []
+    promising = shingle_join._promising
+    monkeypatch.setattr(shingle_join, "_promising", lambda pairs, *more: compared.append(pairs.count()) or promising(pairs, *more))
+    passage = [f"p{k}" for k in range(120)]
+    apart = [(n, " ".join(passage + [f"own{n}-{k}" for k in range(60)])) for n in range(18)]  # 120 of 180 words are shared
+    text = [f"w{k}" for k in range(150)]
+    copies = [(100 + n, " ".join(f"edit{n}" if k in {n * 7 % 150, n * n % 150, n * 31 % 149} else w for k, w in enumerate(text))) for n in range(60)]
+    for rows, most in ((apart, 0), (copies, 4 * len(copies))):
+        compared.clear()
+        found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+        assert sorted(tuple(r) for r in found.collect()) == _groups(rows)
+        assert sum(compared) <= most
+
+
 def _without_repeats(rows):
     rows = sorted((LAST if key is None else key, (text or "").encode()) for key, text in rows)
     first = {}
